@@ -127,3 +127,110 @@ def leg_emissions(spark: SparkSession, raw_dir: str) -> DataFrame:
 def leg_conditions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The leg-grain fact of temperature exposure, spoilage risk and emissions."""
     return Layers(spark, raw_dir).leg_conditions
+
+
+# --------------------------------------------------------------------------- checks
+
+def _raw_checks(spark: SparkSession, raw_dir: str, kind: str) -> DataFrame:
+    from functools import reduce
+
+    from coldtrace.operators import checks as chk
+    from coldtrace.sources.raw import RawTables
+    from coldtrace.sources.schemas import ACCEPTED_VALUES, RAW_KEYS, RAW_NOT_NULL, RAW_RELATIONSHIPS
+
+    raw = RawTables(spark, raw_dir)
+    if kind == "unique":
+        frames = [chk.unique_violations(raw[t], k, t) for t, k in RAW_KEYS.items()]
+    elif kind == "not_null":
+        frames = [chk.not_null_violations(raw[t], list(cols), t) for t, cols in RAW_NOT_NULL.items()]
+    elif kind == "accepted_values":
+        frames = [chk.accepted_values_violations(raw[t], c, v, t)
+                  for (t, c), v in ACCEPTED_VALUES.items()]
+    else:
+        frames = [chk.relationship_violations(raw[child], col, raw[parent], pcol, child)
+                  for child, col, parent, pcol in RAW_RELATIONSHIPS]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Key values held by more than one raw row, per declared key."""
+    return _raw_checks(spark, raw_dir, "unique")
+
+
+def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Null counts of raw columns declared not null, where any."""
+    return _raw_checks(spark, raw_dir, "not_null")
+
+
+def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Values outside the accepted lists of fuel, mode, unit and event type."""
+    return _raw_checks(spark, raw_dir, "accepted_values")
+
+
+def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Child key values without a parent row, per declared reference."""
+    return _raw_checks(spark, raw_dir, "relationships")
+
+
+def check_rapid_fire(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged readings within 60 whole seconds of the previous one of their leg and logger."""
+    from coldtrace.operators import checks as chk
+    from coldtrace.operators.staging import readings_by_leg
+
+    return chk.rapid_fire(readings_by_leg(Layers(spark, raw_dir).readings))
+
+
+def check_unit_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    return chk.unit_conversion_errors(Layers(spark, raw_dir).normalized)
+
+
+def check_row_count_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    lay = Layers(spark, raw_dir)
+    return chk.row_count_parity(lay.events, lay.sequenced)
+
+
+def check_drift_unscoreable(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    lay = Layers(spark, raw_dir)
+    return chk.drift_unscoreable_violations(lay.leg_conditions, lay.flagged)
+
+
+def check_missing_metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    return chk.missing_metadata_violations(Layers(spark, raw_dir).leg_conditions)
+
+
+def check_event_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    return chk.event_order_violations(Layers(spark, raw_dir).sequenced)
+
+
+def check_fact_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    lay = Layers(spark, raw_dir)
+    return chk.fact_date_violations(lay.leg_conditions, lay.dim_date)
+
+
+def shipment_null_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import checks as chk
+
+    return chk.null_reference_rates(Layers(spark, raw_dir).shipments)
+
+
+def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All 69 declared and singular checks: one row each with violations and pass/fail.
+
+    Bronze checks read the raw tables as received; the others read the
+    cleaned and star models.
+    """
+    from coldtrace.plans.suite import run_checks, suite_checks, suite_models
+
+    return run_checks(suite_checks(), suite_models(Layers(spark, raw_dir)))

@@ -68,11 +68,14 @@ def dim_date(staged_shipments: DataFrame, staged_legs: DataFrame) -> DataFrame:
     aggregates (partial per task, one row each); the calendar itself is
     bounded by the span of days, not by the data volume.
     """
-    first = staged_shipments.agg(F.min("ship_date").alias("first_day"))
-    last = staged_legs.agg(F.max(utc_date("leg_end_ts")).alias("last_day"))
+    bounds = (
+        staged_shipments.select(F.col("ship_date").alias("lo"), F.lit(None).cast("date").alias("hi"))
+        .unionByName(staged_legs.select(F.lit(None).cast("date").alias("lo"),
+                                        utc_date("leg_end_ts").alias("hi")))
+        .agg(F.min("lo").alias("first_day"), F.max("hi").alias("last_day"))
+    )
     days = (
-        first.crossJoin(last)
-        .filter(F.col("first_day") <= F.col("last_day"))
+        bounds.filter(F.col("first_day") <= F.col("last_day"))
         .select(F.explode(F.sequence("first_day", "last_day")).alias("date_day"))
     )
     dow = F.dayofweek("date_day")
