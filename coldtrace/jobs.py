@@ -234,3 +234,116 @@ def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     from coldtrace.plans.suite import run_checks, suite_checks, suite_models
 
     return run_checks(suite_checks(), suite_models(Layers(spark, raw_dir)))
+
+
+# --------------------------------------------------------------------------- reports
+
+def quality_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Table volumes and counts of each injected data problem, measured from the tables."""
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.quality_summary(lay.raw, lay.readings, lay.legs, lay.deduped, lay.drift_stats)
+
+
+def risk_vs_ground_truth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    return reports.risk_vs_ground_truth(Layers(spark, raw_dir).leg_conditions)
+
+
+def risk_by_route_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    return reports.risk_by_route_carrier(Layers(spark, raw_dir).leg_conditions)
+
+
+def exposure_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.exposure_by_product(lay.leg_conditions, lay.dim_product)
+
+
+def exposure_by_product_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.exposure_by_product(lay.leg_conditions, lay.dim_product, approximate=True)
+
+
+def emissions_vs_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.emissions_vs_risk(lay.leg_conditions, lay.dim_route)
+
+
+def risk_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.risk_trend(lay.leg_conditions, lay.dim_date)
+
+
+def mode_tradeoff(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.mode_tradeoff(lay.leg_conditions, lay.dim_route)
+
+
+def shipment_risk_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    return reports.shipment_risk_rollup(Layers(spark, raw_dir).leg_conditions)
+
+
+def risk_threshold_sweep(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    return reports.risk_threshold_sweep(Layers(spark, raw_dir).leg_conditions)
+
+
+def break_threshold_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    return reports.break_threshold_fit(Layers(spark, raw_dir).leg_conditions)
+
+
+def drift_threshold_sensitivity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.drift_threshold_sensitivity(lay.drift_stats, lay.readings)
+
+
+def device_failure_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loggers whose recent bias warns of drift before the cumulative rule flags them."""
+    from pyspark.sql import functions as F
+
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    series = lay.series.filter(F.col("product_known"))
+    return reports.device_failure_trend(series, lay.legs, lay.drift_stats)
+
+
+def shipment_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    return reports.shipment_status(Layers(spark, raw_dir).sequenced)
+
+
+def late_delivery_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.late_delivery_events(lay.events, lay.deduped)
+
+
+def leg_reading_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.leg_reading_gaps(lay.leg_metadata, lay.deduped)

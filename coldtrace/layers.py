@@ -106,12 +106,22 @@ class Layers:
     def exposure(self) -> DataFrame:
         return star.leg_exposure(self.deviations)
 
+    @cached_property
+    def series(self) -> DataFrame:
+        """One row per (leg, logger): partial sums the fact and the drift rule share."""
+        return star.leg_series(self.readings, self.legs, self.shipments, self.products)
+
+    @cached_property
+    def drift_stats(self) -> DataFrame:
+        """Drift verdicts with the exact (unrounded) mean kept, from the shared series."""
+        from pyspark.sql import functions as F
+
+        return cleaning.device_drift_from_series(self.series.filter(F.col("product_known")))
+
     def fact(self, threshold_minutes: int = star.DEFAULT_RISK_MINUTES) -> DataFrame:
         """The leg-grain fact, built with the volume-oriented plan."""
-        return star.leg_conditions(
-            self.readings, self.legs, self.shipments, self.products, self.carriers,
-            threshold_minutes,
-        )
+        exposure = star.exposure_from_series(self.series, cleaning.flagged_devices(self.drift_stats))
+        return star.assemble_fact(self.leg_metadata, exposure, self.dim_carrier, threshold_minutes)
 
     @cached_property
     def leg_conditions(self) -> DataFrame:
