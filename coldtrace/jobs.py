@@ -347,3 +347,44 @@ def leg_reading_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     lay = Layers(spark, raw_dir)
     return reports.leg_reading_gaps(lay.leg_metadata, lay.deduped)
+
+
+# --------------------------------------------------------------------------- writers
+
+def export_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the raw readings as headed CSV and return the rows read back from the files."""
+    import os
+
+    from coldtrace.plans.workspace import new_work_dir
+    from coldtrace.sources import csv
+
+    path = os.path.join(new_work_dir(spark, "export_csv"), "sensor_readings.csv")
+    return csv.export_csv(scan_raw(spark, raw_dir, "sensor_readings"), path)
+
+
+def publish_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish all 17 models for the dev target and for a pull-request target (ci, pr_42)."""
+    from coldtrace.plans import publish
+    from coldtrace.plans.workspace import new_work_dir
+
+    warehouse = new_work_dir(spark, "warehouse")
+    layers = Layers(spark, raw_dir)
+    dev = publish.publish_layers(spark, layers, "dev", "analytics", warehouse)
+    ci = publish.publish_layers(spark, layers, "ci", "pr_42", warehouse)
+    return dev.unionByName(ci)
+
+
+def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full rebuild to written star tables; returns the fact read back from its table."""
+    from coldtrace.plans import rebuild
+    from coldtrace.plans.workspace import new_work_dir
+
+    return rebuild.build_star_schema(spark, Layers(spark, raw_dir), new_work_dir(spark, "star"))
+
+
+def build_and_test(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build every model in order, checking each after it is written; report per check."""
+    from coldtrace.plans import rebuild
+    from coldtrace.plans.workspace import new_work_dir
+
+    return rebuild.build_and_test(spark, Layers(spark, raw_dir), new_work_dir(spark, "build"))
