@@ -388,3 +388,12 @@ def build_and_test(spark: SparkSession, raw_dir: str) -> DataFrame:
     from coldtrace.plans.workspace import new_work_dir
 
     return rebuild.build_and_test(spark, Layers(spark, raw_dir), new_work_dir(spark, "build"))
+
+
+def daily_run_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Legs that became at risk with the latest arrival day; the run record is written beside."""
+    from coldtrace.plans import run_summary
+    from coldtrace.plans.workspace import new_work_dir
+
+    return run_summary.daily_run_summary(spark, Layers(spark, raw_dir),
+                                         new_work_dir(spark, "daily_run"))

@@ -34,6 +34,13 @@ class RawTables:
         self.location = location
         self._cache: dict[str, DataFrame] = {}
 
+    def with_tables(self, **frames: DataFrame) -> "RawTables":
+        """A copy of these tables with some of them replaced (for example, filtered)."""
+        other = RawTables(self.spark, self.location)
+        other._cache = dict(self._cache)
+        other._cache.update(frames)
+        return other
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
             self._cache[table] = scan_raw(self.spark, self.location, table)
