@@ -108,8 +108,15 @@ class Layers:
 
     @cached_property
     def series(self) -> DataFrame:
-        """One row per (leg, logger): partial sums the fact and the drift rule share."""
-        return star.leg_series(self.readings, self.legs, self.shipments, self.products)
+        """One row per (leg, logger): partial sums the fact and the drift rule share.
+
+        Checkpointed into the session's checkpoint folder on first use, so
+        every job over this layer set reads and shuffles the readings once.
+        """
+        from coldtrace.plans.workspace import checkpoint_root
+
+        checkpoint_root(self.spark)
+        return star.leg_series(self.readings, self.legs, self.shipments, self.products).checkpoint()
 
     @cached_property
     def drift_stats(self) -> DataFrame:

@@ -111,7 +111,7 @@ def drift_series(normalized: DataFrame, ranges: DataFrame) -> DataFrame:
     dev = midpoint_deviation_decimal("temperature_value_c", "safe_temp_min_c", "safe_temp_max_c")
     return (
         normalized.select("leg_id", "device_id", "temperature_value_c")
-        .join(ranges, "leg_id")
+        .join(ranges.hint("merge"), "leg_id")
         .groupBy("leg_id", "device_id")
         .agg(F.sum(dev).alias("dev_sum"), F.count(dev).alias("dev_n"))
     )

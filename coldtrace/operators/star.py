@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from coldtrace.functions.temperature import midpoint_deviation_decimal, range_deviation as deviation_expr
 from coldtrace.functions.timecols import utc_date, whole_minutes_between
 from coldtrace.operators import cleaning
-from coldtrace.operators.sizing import DIMENSION_ROWS, broadcast_if_small
+from coldtrace.operators.sizing import DEVICE_ROWS, DIMENSION_ROWS, broadcast_if_small
 from coldtrace.operators.staging import readings_by_leg
 
 UNKNOWN = "UNKNOWN"
@@ -143,7 +143,7 @@ def reading_intervals(flagged_readings: DataFrame, leg_metadata: DataFrame,
     be negative.  Readings of legs outside ``leg_metadata`` are dropped.
     """
     legs = _leg_bounds(leg_metadata, dim_products)
-    return flagged_readings.join(legs, "leg_id").select(
+    return flagged_readings.join(legs.hint("merge"), "leg_id").select(
         "reading_id", "leg_id", "temperature_value_c", "is_drift_flagged",
         "safe_temp_min_c", "safe_temp_max_c",
         _minutes_to_next().alias("minutes_until_next_reading_or_leg_end"),
@@ -287,7 +287,9 @@ def leg_series(staged_readings: DataFrame, staged_legs: DataFrame, staged_shipme
     readings = cleaning.normalize_units(
         cleaning.dedup_readings(readings_by_leg(staged_readings), gap_seconds)
     ).select("reading_id", "leg_id", "device_id", "reading_ts", "temperature_value_c")
-    per_reading = readings.join(legs, "leg_id").select(
+    # A sort-merge join keeps the readings in their leg partitioning, so the
+    # interval window and the per-(leg, logger) aggregate below need no exchange.
+    per_reading = readings.join(legs.hint("merge"), "leg_id").select(
         "leg_id", "device_id", "product_known",
         _minutes_to_next().alias("minutes"),
         deviation_expr("temperature_value_c", "safe_temp_min_c", "safe_temp_max_c").alias("dev"),
@@ -306,8 +308,15 @@ def leg_series(staged_readings: DataFrame, staged_legs: DataFrame, staged_shipme
 
 
 def exposure_from_series(series: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per-leg exposure from (leg, logger) rows and the set of flagged loggers."""
-    f = flagged.select("device_id").withColumn("_flag", F.lit(True))
+    """Per-leg exposure from (leg, logger) rows and the set of flagged loggers.
+
+    The flagged set is broadcast when a bounded count proves it small; the
+    series then keeps its leg partitioning into the per-leg aggregate.
+    Beyond the bound the join shuffles on ``device_id`` and the adaptive
+    planner splits the shared-hub logger's partition.
+    """
+    f = broadcast_if_small(flagged.select("device_id").withColumn("_flag", F.lit(True)),
+                           DEVICE_ROWS)
     drifted = F.coalesce(F.col("_flag"), F.lit(False))
     clean = ~drifted
     return series.join(f, "device_id", "left").groupBy("leg_id").agg(
@@ -328,7 +337,13 @@ def leg_conditions(staged_readings: DataFrame, staged_legs: DataFrame,
                    min_legs: int = cleaning.DEFAULT_MIN_LEGS,
                    min_bias_c: float = cleaning.DEFAULT_MIN_BIAS_C) -> DataFrame:
     """The fact: one row per leg whose shipment exists, legs without readings included."""
-    series = leg_series(staged_readings, staged_legs, staged_shipments, staged_products)
+    from coldtrace.plans.workspace import checkpoint_root
+
+    checkpoint_root(staged_readings.sparkSession)
+    # The series feeds both the global drift rule and the exposure; it is
+    # checkpointed once so the readings are read and shuffled only once.
+    series = leg_series(staged_readings, staged_legs, staged_shipments,
+                        staged_products).checkpoint()
     drift = cleaning.device_drift_from_series(
         series.filter(F.col("product_known")), min_legs, min_bias_c
     )
