@@ -17,9 +17,21 @@ DIMENSION_ROWS = 1_000_000
 DEVICE_ROWS = 2_000_000
 
 
+_DECISIONS: dict[tuple[int, int], bool] = {}
+
+
 def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+
+    The answer is remembered per query plan for the life of the process, so
+    a job that joins the same dimension many times counts it once.  The
+    answer only chooses between broadcasting and shuffling, never what a
+    join returns.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _DECISIONS:
+        _DECISIONS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _DECISIONS[key]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
