@@ -63,7 +63,8 @@ class Layers:
 
     @cached_property
     def drift(self) -> DataFrame:
-        return cleaning.device_drift(self.normalized, self.legs, self.shipments, self.products)
+        """Per-logger drift verdicts, from the checkpointed (leg, logger) series."""
+        return self.drift_stats.drop("mean_deviation_exact")
 
     @cached_property
     def flagged(self) -> DataFrame:

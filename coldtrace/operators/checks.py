@@ -177,11 +177,13 @@ def fact_date_violations(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def null_reference_rates(staged_shipments: DataFrame) -> DataFrame:
     """Shipments, those lacking a product or a route, and the two rates."""
-    sid = F.col("shipment_id")
-    counts = staged_shipments.agg(
-        F.count_distinct(sid).alias("shipments"),
-        F.count_distinct(F.when(F.col("product_id").isNull(), sid)).alias("null_product"),
-        F.count_distinct(F.when(F.col("route_id").isNull(), sid)).alias("null_route"),
+    per_shipment = staged_shipments.filter(F.col("shipment_id").isNotNull()).groupBy(
+        "shipment_id").agg(F.max(F.col("product_id").isNull()).alias("np"),
+                           F.max(F.col("route_id").isNull()).alias("nr"))
+    counts = per_shipment.agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("np")).alias("null_product"),
+        F.count_if(F.col("nr")).alias("null_route"),
     )
 
     def rate(c: str) -> Column:

@@ -139,11 +139,15 @@ def flagged_devices(drift: DataFrame) -> DataFrame:
 def flag_drifted_readings(normalized: DataFrame, drift: DataFrame) -> DataFrame:
     """Attach each reading's logger drift verdict, false when absent or null.
 
-    Only flagged loggers are joined, a small side; the adaptive planner
-    broadcasts it when its measured size allows and splits the shared-hub
-    logger's partition otherwise.
+    Only flagged loggers are joined.  They are broadcast when a bounded
+    count proves them few, which keeps the readings in place (and in their
+    leg partitioning); beyond the bound the join shuffles on ``device_id``
+    and the adaptive planner splits the shared-hub logger's partition.
     """
-    flagged = flagged_devices(drift).withColumn("_flag", F.lit(True))
+    from coldtrace.operators.sizing import DEVICE_ROWS
+
+    flagged = broadcast_if_small(flagged_devices(drift).withColumn("_flag", F.lit(True)),
+                                 DEVICE_ROWS)
     return normalized.join(flagged, "device_id", "left").select(
         *normalized.columns, F.coalesce(F.col("_flag"), F.lit(False)).alias("is_drift_flagged")
     )

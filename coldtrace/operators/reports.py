@@ -322,9 +322,10 @@ def quality_summary(raw, staged_readings: DataFrame, staged_legs: DataFrame,
 
     volumes = [raw[t].agg(F.count(F.lit(1)).alias("value")).select(
         F.lit(t).alias("metric"), F.col("value").cast("bigint").alias("value")) for t in RAW_TABLES]
-    shipments = raw["shipments"].agg(
-        F.count_distinct(F.when(F.col("product_id").isNull(), F.col("shipment_id"))).alias("p"),
-        F.count_distinct(F.when(F.col("route_id").isNull(), F.col("shipment_id"))).alias("r"),
+    shipments = raw["shipments"].filter(F.col("shipment_id").isNotNull()).groupBy(
+        "shipment_id").agg(F.max(F.col("product_id").isNull()).alias("np"),
+                           F.max(F.col("route_id").isNull()).alias("nr")).agg(
+        F.count_if(F.col("np")).alias("p"), F.count_if(F.col("nr")).alias("r"),
     ).select(F.explode(F.array(
         F.struct(F.lit("shipments_missing_product_ref").alias("metric"),
                  F.col("p").cast("bigint").alias("value")),
