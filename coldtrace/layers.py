@@ -117,7 +117,8 @@ class Layers:
         from coldtrace.plans.workspace import checkpoint_root
 
         checkpoint_root(self.spark)
-        return star.leg_series(self.readings, self.legs, self.shipments, self.products).checkpoint()
+        return star.leg_series_from_normalized(
+            self.normalized, self.legs, self.shipments, self.products).checkpoint()
 
     @cached_property
     def drift_stats(self) -> DataFrame:

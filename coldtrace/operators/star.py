@@ -265,12 +265,24 @@ def leg_series(staged_readings: DataFrame, staged_legs: DataFrame, staged_shipme
                staged_products: DataFrame, gap_seconds: int = cleaning.DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per (leg, logger) of deduplicated readings of legs whose shipment exists.
 
+    Readings are shuffled once, by leg (after the staging distinct); see
+    ``leg_series_from_normalized`` for the columns.
+    """
+    normalized = cleaning.normalize_units(
+        cleaning.dedup_readings(readings_by_leg(staged_readings), gap_seconds)
+    )
+    return leg_series_from_normalized(normalized, staged_legs, staged_shipments, staged_products)
+
+
+def leg_series_from_normalized(normalized: DataFrame, staged_legs: DataFrame,
+                               staged_shipments: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Per (leg, logger) partial sums from deduplicated, Celsius readings partitioned by leg.
+
     Columns: reading count, clean-candidate minutes out of range and worst
     deviation (as if the logger were not drifted), the decimal sum and count
     of midpoint deviations, and whether the leg's product is known (the
-    drift rule's join condition).  Readings are shuffled once, by leg; the
-    dedup window, the interval window, the join to leg context and this
-    aggregate all run inside that partitioning.
+    drift rule's join condition).  The join to leg context, the interval
+    window and this aggregate all run inside the leg partitioning.
     """
     products = broadcast_if_small(
         staged_products.select("product_id", "safe_temp_min_c", "safe_temp_max_c")
@@ -284,9 +296,8 @@ def leg_series(staged_readings: DataFrame, staged_legs: DataFrame, staged_shipme
         .select("leg_id", "leg_end_ts", "safe_temp_min_c", "safe_temp_max_c",
                 F.coalesce("_known", F.lit(False)).alias("product_known"))
     )
-    readings = cleaning.normalize_units(
-        cleaning.dedup_readings(readings_by_leg(staged_readings), gap_seconds)
-    ).select("reading_id", "leg_id", "device_id", "reading_ts", "temperature_value_c")
+    readings = normalized.select("reading_id", "leg_id", "device_id", "reading_ts",
+                                 "temperature_value_c")
     # A sort-merge join keeps the readings in their leg partitioning, so the
     # interval window and the per-(leg, logger) aggregate below need no exchange.
     per_reading = readings.join(legs.hint("merge"), "leg_id").select(
