@@ -10,7 +10,6 @@ copies is collapsed inside each input task before it moves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coldtrace.functions.temperature import nan_to_null
 from coldtrace.sources.schemas import RAW_SCHEMAS
@@ -81,8 +80,3 @@ def readings_by_leg(staged_readings: DataFrame) -> DataFrame:
     the key cannot grow hot the way a logger or a product can.
     """
     return staged_readings.repartition("leg_id")
-
-
-def nan_safe_equal(a, b):
-    """Null-safe equality that also treats NaN as equal to NaN."""
-    return a.eqNullSafe(b) | (F.isnan(a) & F.isnan(b))

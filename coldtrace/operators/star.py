@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coldtrace.functions.temperature import midpoint_deviation_decimal, range_deviation as deviation_expr
 from coldtrace.functions.timecols import utc_date, whole_minutes_between
