@@ -152,32 +152,75 @@ def _row(check: Check, violations) -> list:
     ]
 
 
+def _keyed_pass(df: DataFrame, key: str, group: list[Check]) -> DataFrame:
+    """Key uniqueness and every not-null check of one model from one group-by on its key.
+
+    The group-by aggregates map-side first (one partial row per key and
+    task); a second, global aggregate over the groups yields the counts.
+    """
+    others = [c for c in group if c.kind == "not_null" and c.column != key]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c.column).isNull()).alias(f"_c{i}") for i, c in enumerate(others)],
+    )
+    k = F.col(key)
+    totals = per_key.agg(
+        F.count_if(k.isNotNull() & (F.col("_n") > 1)).alias("_unique"),
+        F.coalesce(F.sum(F.when(k.isNull(), F.col("_n"))), F.lit(0)).alias("_key_null"),
+        *[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(others))],
+    )
+    cells = []
+    for c in group:
+        if c.kind == "unique":
+            v = F.col("_unique")
+        elif c.column == key:
+            v = F.col("_key_null")
+        else:
+            v = F.col(f"_c{others.index(c)}")
+        cells.append(F.struct(*_row(c, v)))
+    return totals.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+
+
+def _flat_pass(df: DataFrame, group: list[Check]) -> DataFrame:
+    """Not-null and accepted-value checks of one model in one global aggregate."""
+    aggs = []
+    for i, c in enumerate(group):
+        col = F.col(c.column)
+        if c.kind == "not_null":
+            aggs.append(F.count_if(col.isNull()).alias(f"_v{i}"))
+        else:
+            bad = col.isNotNull() & ~col.isin(*c.values)
+            aggs.append(F.count_distinct(F.when(bad, col)).alias(f"_v{i}"))
+    counts = df.agg(*aggs)
+    return counts.select(F.explode(F.array(*[
+        F.struct(*_row(c, F.col(f"_v{i}"))) for i, c in enumerate(group)
+    ])).alias("r")).select("r.*")
+
+
 def run_checks(checks_to_run: list[Check], models: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: name, model, layer, column, kind, severity, violations, passed."""
+    """One row per check: name, model, layer, column, kind, severity, violations, passed.
+
+    Per model, the key check and all not-null checks share one group-by on
+    the key, and accepted-value checks share one global aggregate.
+    """
     frames: list[DataFrame] = []
-    per_model: dict[str, list[Check]] = {}
+    by_model: dict[str, list[Check]] = {}
     for c in checks_to_run:
-        if c.kind in ("not_null", "accepted_values"):
-            per_model.setdefault(c.model, []).append(c)
-    for model, group in per_model.items():
+        if c.kind in ("unique", "not_null", "accepted_values"):
+            by_model.setdefault(c.model, []).append(c)
+    for model, group in by_model.items():
         df = models[model]
-        aggs = []
-        for i, c in enumerate(group):
-            col = F.col(c.column)
-            cond = col.isNull() if c.kind == "not_null" else (col.isNotNull() & ~col.isin(*c.values))
-            if c.kind == "not_null":
-                aggs.append(F.count_if(cond).alias(f"_v{i}"))
-            else:
-                aggs.append(F.count_distinct(F.when(cond, col)).alias(f"_v{i}"))
-        counts = df.agg(*aggs)
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(*_row(c, F.col(f"_v{i}"))) for i, c in enumerate(group)
-        ])).alias("r")).select("r.*")
-        frames.append(stacked)
+        keys = [c.column for c in group if c.kind == "unique"]
+        if keys:
+            keyed = [c for c in group if c.kind in ("unique", "not_null")]
+            frames.append(_keyed_pass(df, keys[0], keyed))
+            rest = [c for c in group if c not in keyed]
+        else:
+            rest = group
+        if rest:
+            frames.append(_flat_pass(df, rest))
     for c in checks_to_run:
-        if c.kind == "unique":
-            v = checks.unique_violations(models[c.model], c.column, c.model).agg(F.count(F.lit(1)))
-        elif c.kind == "relationships":
+        if c.kind == "relationships":
             v = checks.relationship_violations(
                 models[c.model], c.column, models[c.parent], c.parent_column, c.model
             ).agg(F.coalesce(F.sum("occurrences"), F.lit(0)))
