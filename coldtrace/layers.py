@@ -105,6 +105,17 @@ class Layers:
 
     @cached_property
     def exposure(self) -> DataFrame:
+        """Per-leg exposure from the shared (leg, logger) series and the flagged loggers.
+
+        Equal to ``exposure_stepwise`` (the same rules applied reading by
+        reading) but it reads the readings once and never joins each reading
+        to a logger verdict.
+        """
+        return star.exposure_from_series(self.series, cleaning.flagged_devices(self.drift_stats))
+
+    @cached_property
+    def exposure_stepwise(self) -> DataFrame:
+        """Per-leg exposure from the per-reading steps (intervals, then deviations)."""
         return star.leg_exposure(self.deviations)
 
     @cached_property
@@ -129,8 +140,8 @@ class Layers:
 
     def fact(self, threshold_minutes: int = star.DEFAULT_RISK_MINUTES) -> DataFrame:
         """The leg-grain fact, built with the volume-oriented plan."""
-        exposure = star.exposure_from_series(self.series, cleaning.flagged_devices(self.drift_stats))
-        return star.assemble_fact(self.leg_metadata, exposure, self.dim_carrier, threshold_minutes)
+        return star.assemble_fact(self.leg_metadata, self.exposure, self.dim_carrier,
+                                  threshold_minutes)
 
     @cached_property
     def leg_conditions(self) -> DataFrame:

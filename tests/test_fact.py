@@ -113,6 +113,7 @@ def test_fact_has_one_row_per_leg_and_matches_step_by_step_exposure(spark, sf001
     assert fact.count() == fact.select("leg_id").distinct().count() == lay.leg_metadata.count()
     fused = {r.leg_id: (r.minutes_out_of_range, r.max_temp_deviation_c) for r in fact.collect()}
     stepwise = {r.leg_id: (r.minutes_out_of_range, r.max_temp_deviation_c)
-                for r in lay.exposure.collect()}
+                for r in lay.exposure_stepwise.collect()}
+    assert sorted(map(tuple, lay.exposure.collect())) == sorted(map(tuple, lay.exposure_stepwise.collect()))
     for leg_id, values in stepwise.items():
         assert fused[leg_id] == values
