@@ -42,6 +42,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", os.path.join(checkpoints, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
