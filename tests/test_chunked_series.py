@@ -1,0 +1,45 @@
+"""The time-chunked series (for very hot legs) equals the standard series."""
+
+from __future__ import annotations
+
+import pytest
+
+from coldtrace.layers import Layers
+from coldtrace.operators import star
+from tests.builders import leg, reading, shipment, write_raw
+
+
+def _canon(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+@pytest.mark.parametrize("chunk_seconds", [3600, 4 * 3600])
+def test_chunked_equals_standard_on_real_tables(spark, sf01, chunk_seconds):
+    lay = Layers(spark, sf01)
+    args = (lay.readings, lay.legs, lay.shipments, lay.products)
+    assert _canon(star.leg_series_time_chunked(*args, chunk_seconds=chunk_seconds)) == \
+        _canon(star.leg_series(*args))
+
+
+def test_chunk_boundaries_dedup_and_intervals(spark, tmp_path):
+    # made-up log around 1-hour chunk edges: near copies that straddle an edge,
+    # a 61 s gap across an edge, and a dropout spanning two empty chunks
+    edge = 3600.0
+    reads = [
+        reading("a", t_seconds=edge - 30, value=9.0), reading("b", t_seconds=edge + 20, value=9.0),
+        reading("c", t_seconds=2 * edge - 30.5, value=9.0), reading("d", t_seconds=2 * edge + 30.5, value=9.0),
+        reading("e", t_seconds=2 * edge + 31, device="D2", value=5.0),
+        reading("f", t_seconds=5 * edge + 10, value=9.0),
+    ]
+    d = write_raw(spark, str(tmp_path), shipments=[shipment("S1")],
+                  shipment_legs=[leg("L1", end=6 * 60)], sensor_readings=reads)
+    lay = Layers(spark, d)
+    args = (lay.readings, lay.legs, lay.shipments, lay.products)
+    assert _canon(star.leg_series_time_chunked(*args, chunk_seconds=3600)) == \
+        _canon(star.leg_series(*args))
+
+
+def test_layers_option_gives_the_same_fact(spark, sf001):
+    a = _canon(Layers(spark, sf001).leg_conditions)
+    b = _canon(Layers(spark, sf001, hot_leg_chunk_seconds=3600).leg_conditions)
+    assert a == b
