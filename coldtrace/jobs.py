@@ -233,7 +233,7 @@ def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     from coldtrace.plans.suite import run_checks, suite_checks, suite_models
 
-    return run_checks(suite_checks(), suite_models(Layers(spark, raw_dir)))
+    return run_checks(suite_checks(), suite_models(Layers(spark, raw_dir).materialize_readings()))
 
 
 # --------------------------------------------------------------------------- reports
@@ -395,5 +395,5 @@ def daily_run_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     from coldtrace.plans import run_summary
     from coldtrace.plans.workspace import new_work_dir
 
-    return run_summary.daily_run_summary(spark, Layers(spark, raw_dir),
+    return run_summary.daily_run_summary(spark, Layers(spark, raw_dir).materialize_readings(),
                                          new_work_dir(spark, "daily_run"))

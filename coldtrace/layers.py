@@ -56,6 +56,20 @@ class Layers:
     def events(self) -> DataFrame:
         return staging.stage_events(self.raw.shipment_events)
 
+    def materialize_readings(self) -> "Layers":
+        """Checkpoint the deduplicated readings once, for jobs that read many models.
+
+        Every model over readings (normalized, flagged, the series, and
+        through them drift, exposure and the fact) then derives from that
+        one copy instead of re-reading and re-shuffling the raw readings.
+        Call it before any of those models is first used.
+        """
+        from coldtrace.plans.workspace import checkpoint_root
+
+        checkpoint_root(self.spark)
+        self.__dict__["deduped"] = self.deduped.checkpoint()
+        return self
+
     # cleaning
     @cached_property
     def deduped(self) -> DataFrame:
