@@ -242,7 +242,7 @@ def quality_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Table volumes and counts of each injected data problem, measured from the tables."""
     from coldtrace.operators import reports
 
-    lay = Layers(spark, raw_dir)
+    lay = Layers(spark, raw_dir).materialize_readings()
     return reports.quality_summary(lay.raw, lay.readings, lay.legs, lay.deduped, lay.drift_stats)
 
 
