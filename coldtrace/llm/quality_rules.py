@@ -19,8 +19,8 @@ from coldtrace.llm.textarrays import NOT_SPACE, TextBlock, hash_spans, text_bloc
 
 REPEAT_WINDOW = 3
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-_MEASURE_TYPE = pa.struct([(name, pa.int64()) for name in _MEASURES])
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+_MEASURE_TYPE = pa.struct([(name, pa.int64()) for name in MEASURES])
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,8 @@ BASE_POLICY = Policy("base-1", ("too_few_words", "repeated_phrases"))
 FULL_POLICY = Policy("full-1", tuple(rule.name for rule in RULES))
 
 
-def _measure_block(block: TextBlock) -> list[np.ndarray]:
+def measure_block(block: TextBlock) -> list[np.ndarray]:
+    """The columns of ``MEASURES`` for the rows of a block."""
     data, rows = block.data, block.rows
     words = block.words(NOT_SPACE, lower=False)
     in_word = NOT_SPACE[data]
@@ -80,8 +81,8 @@ def _measure_block(block: TextBlock) -> list[np.ndarray]:
 
 
 def _measure(texts: pa.Array) -> pa.Array:
-    parts = [_measure_block(block) for block in text_blocks(texts)]
-    columns = [np.concatenate(column) for column in zip(*parts)] if parts else [np.zeros(0, np.int64)] * len(_MEASURES)
+    parts = [measure_block(block) for block in text_blocks(texts)]
+    columns = [np.concatenate(column) for column in zip(*parts)] if parts else [np.zeros(0, np.int64)] * len(MEASURES)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], fields=list(_MEASURE_TYPE))
 
 
@@ -92,7 +93,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = R
     counts as empty and has no words.  Rows are kept as they come, repeated
     ones too, and other columns pass through (an older ``ledger`` is replaced).
     """
-    measure = F.arrow_udf(_measure, ", ".join(f"{name} bigint" for name in _MEASURES)).asNondeterministic()
+    measure = F.arrow_udf(_measure, ", ".join(f"{name} bigint" for name in MEASURES)).asNondeterministic()
     measured = docs.withColumn("ledger", measure(F.col(text)))
     bits = F.lit(0).cast("long")
     for place, rule in enumerate(rules):
@@ -100,7 +101,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = R
         bits = bits.bitwiseOR(F.when(fails, F.lit(1 << place)).otherwise(F.lit(0)).cast("long"))
     return (
         measured.select(F.struct(*docs.columns).alias("row"), "ledger.*")
-        .select("row", F.struct(*_MEASURES, bits.alias("failed_bits")).alias("ledger"))
+        .select("row", F.struct(*MEASURES, bits.alias("failed_bits")).alias("ledger"))
         .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "ledger"], "ledger")
     )
 
