@@ -18,14 +18,10 @@ from coldtrace.sources.raw import RawTables
 class Layers:
     """Staging, cleaning and star models over the raw tables at ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, raw: RawTables | None = None,
-                 hot_leg_chunk_seconds: int | None = None):
-        """``hot_leg_chunk_seconds`` switches the shared series to the time-chunked plan,
-        for data where a single leg may hold a large share of all readings."""
+    def __init__(self, spark: SparkSession, location: str, raw: RawTables | None = None):
         self.spark = spark
         self.location = location
         self.raw = raw if raw is not None else RawTables(spark, location)
-        self.hot_leg_chunk_seconds = hot_leg_chunk_seconds
 
     # staging
     @cached_property
@@ -73,7 +69,8 @@ class Layers:
     # cleaning
     @cached_property
     def deduped(self) -> DataFrame:
-        return cleaning.dedup_readings(staging.readings_by_leg(self.readings))
+        return cleaning.dedup_readings(
+            staging.readings_by_leg(staging.typed_readings(self.raw.sensor_readings)))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -146,13 +143,8 @@ class Layers:
         from coldtrace.plans.workspace import checkpoint_root
 
         checkpoint_root(self.spark)
-        if self.hot_leg_chunk_seconds:
-            series = star.leg_series_time_chunked(self.readings, self.legs, self.shipments,
-                                                  self.products, self.hot_leg_chunk_seconds)
-        else:
-            series = star.leg_series_from_normalized(self.normalized, self.legs, self.shipments,
-                                                     self.products)
-        return series.checkpoint()
+        return star.leg_series_from_normalized(self.normalized, self.legs, self.shipments,
+                                               self.products).checkpoint()
 
     @cached_property
     def drift_stats(self) -> DataFrame:

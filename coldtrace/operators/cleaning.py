@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,15 @@ def leg_ranges(staged_legs: DataFrame, staged_shipments: DataFrame,
     )
 
 
+def biased(min_bias_c: float) -> F.Column:
+    """Whether the mean of ``dev_sum`` over ``dev_n`` is at least ``min_bias_c`` in size; null without readings.
+
+    Both sides are compared as exact decimals, so no division rounds the mean.
+    """
+    least = F.lit(Decimal(str(min_bias_c))) * F.col("dev_n")
+    return F.when(F.col("dev_n") > 0, F.abs("dev_sum") >= least)
+
+
 def device_drift_from_series(series: DataFrame, min_legs: int = DEFAULT_MIN_LEGS,
                              min_bias_c: float = DEFAULT_MIN_BIAS_C) -> DataFrame:
     """Drift verdicts from per-(leg, logger) partial sums.
@@ -95,7 +106,7 @@ def device_drift_from_series(series: DataFrame, min_legs: int = DEFAULT_MIN_LEGS
         "device_id",
         F.col("legs_observed").cast("bigint").alias("legs_observed"),
         F.round(mean, 2).cast("double").alias("avg_deviation_c"),
-        ((F.col("legs_observed") >= F.lit(min_legs)) & (F.abs(mean) >= F.lit(min_bias_c)))
+        ((F.col("legs_observed") >= F.lit(min_legs)) & biased(min_bias_c))
         .alias("is_drift_flagged"),
         mean.alias("mean_deviation_exact"),
     )

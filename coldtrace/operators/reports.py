@@ -393,7 +393,8 @@ def device_failure_trend(series_by_leg: DataFrame, legs: DataFrame, drift: DataF
         .alias("flagged_by_now"),
         trail_mean.alias("trailing_mean"),
     )
-    warn = ~F.col("flagged_by_now") & (F.abs(F.col("trailing_mean")) >= F.lit(warn_bias_c))
+    marked = marked.withColumn("flagged_before", F.max("flagged_by_now").over(upto))
+    warn = ~F.col("flagged_before") & (F.abs(F.col("trailing_mean")) >= F.lit(warn_bias_c))
     per_device = marked.groupBy("device_id").agg(
         F.min(F.when(warn, F.col("day"))).alias("first_warning_day"),
         F.min_by(F.col("trailing_mean"), F.when(warn, F.col("day"))).alias("_mean_at_warning"),

@@ -1,8 +1,9 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after a bounded count proves it small; otherwise
-the join is left to the planner (sort-merge, with adaptive skew handling).
-The count reads at most ``max_rows + 1`` rows.
+A side is broadcast only after a bounded count of its rows and bytes proves it
+small; otherwise the join is left to the planner (sort-merge, with adaptive
+skew handling).  Every call counts anew, so a table that has grown since an
+earlier job is noticed.
 """
 
 from __future__ import annotations
@@ -12,26 +13,18 @@ from pyspark.sql import functions as F
 
 # Row bound for dimension-like sides (products, carriers, routes, calendar).
 DIMENSION_ROWS = 1_000_000
-# Row bound for per-device verdict sides: one short string key and a flag per
-# row keeps this well under the broadcast size limit of a default session.
+# Row bound for per-device verdict sides: one short string key and a flag per row.
 DEVICE_ROWS = 2_000_000
+# Byte bound of any broadcast side, as the values' own sizes.
+BROADCAST_BYTES = 200_000_000
 
 
-_DECISIONS: dict[tuple[int, int], bool] = {}
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
-
-    The answer is remembered per query plan for the life of the process, so
-    a job that joins the same dimension many times counts it once.  The
-    answer only chooses between broadcasting and shuffling, never what a
-    join returns.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _DECISIONS:
-        _DECISIONS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _DECISIONS[key]
+def is_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (reads at most ``max_rows + 1`` rows)."""
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    width = sum(text, F.lit(8 * len(df.columns))).cast("bigint")
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:

@@ -44,14 +44,19 @@ def stage_legs(shipment_legs: DataFrame) -> DataFrame:
     return shipment_legs.select(*_columns("shipment_legs")).dropDuplicates()
 
 
+def typed_readings(sensor_readings: DataFrame) -> DataFrame:
+    """Sensor readings with NaN values as null, exact copies still in place.
+
+    Duplicate removal drops exact copies by itself (they follow each other
+    with a gap of 0 s), so it reads these rows and saves a shuffle.
+    """
+    return sensor_readings.select(*_columns("sensor_readings")).withColumn(
+        "temperature_value", nan_to_null("temperature_value"))
+
+
 def stage_readings(sensor_readings: DataFrame) -> DataFrame:
     """Sensor readings with measurement and arrival times; NaN values become null."""
-    cols = _columns("sensor_readings")
-    return (
-        sensor_readings.select(*cols)
-        .withColumn("temperature_value", nan_to_null("temperature_value"))
-        .dropDuplicates()
-    )
+    return typed_readings(sensor_readings).dropDuplicates()
 
 
 def stage_events(shipment_events: DataFrame) -> DataFrame:

@@ -340,107 +340,3 @@ def exposure_from_series(series: DataFrame, flagged: DataFrame) -> DataFrame:
         .alias("minutes_out_of_range"),
         F.max(F.when(clean, F.col("max_dev"))).alias("max_temp_deviation_c"),
     )
-
-
-def leg_conditions(staged_readings: DataFrame, staged_legs: DataFrame,
-                   staged_shipments: DataFrame, staged_products: DataFrame,
-                   staged_carriers: DataFrame, threshold_minutes: int = DEFAULT_RISK_MINUTES,
-                   min_legs: int = cleaning.DEFAULT_MIN_LEGS,
-                   min_bias_c: float = cleaning.DEFAULT_MIN_BIAS_C) -> DataFrame:
-    """The fact: one row per leg whose shipment exists, legs without readings included."""
-    from coldtrace.plans.workspace import checkpoint_root
-
-    checkpoint_root(staged_readings.sparkSession)
-    # The series feeds both the global drift rule and the exposure; it is
-    # checkpointed once so the readings are read and shuffled only once.
-    series = leg_series(staged_readings, staged_legs, staged_shipments,
-                        staged_products).checkpoint()
-    drift = cleaning.device_drift_from_series(
-        series.filter(F.col("product_known")), min_legs, min_bias_c
-    )
-    exposure = exposure_from_series(series, cleaning.flagged_devices(drift))
-    meta = resolve_leg_metadata(staged_legs, staged_shipments)
-    return assemble_fact(meta, exposure, dim_carrier(staged_carriers), threshold_minutes)
-
-
-def leg_series_time_chunked(staged_readings: DataFrame, staged_legs: DataFrame,
-                            staged_shipments: DataFrame, staged_products: DataFrame,
-                            chunk_seconds: int = 86_400,
-                            gap_seconds: int = cleaning.DEFAULT_GAP_SECONDS) -> DataFrame:
-    """``leg_series`` for data where one leg may hold a large share of all readings.
-
-    Windows over a leg cannot be salted, so readings are split by time
-    chunk instead: they move by (leg, chunk), which spreads even a single
-    huge leg over many tasks.  Two small fixes make the chunked windows
-    exact:
-
-    * dedup only looks ``gap_seconds`` back, so every reading in the last
-      ``gap_seconds + 1`` seconds of a chunk is also copied into the next
-      chunk (as context, never as output), and the predecessor of a
-      chunk's first reading is then always at hand when it matters;
-    * the interval of a chunk's last reading runs to the first reading of
-      the next non-empty chunk, found in a per-(leg, chunk) summary that
-      has one row per chunk.
-
-    It costs one more exchange of readings than ``leg_series`` (the join
-    to leg context happens before the chunked exchange, and the adaptive
-    planner splits a skewed leg in that join); the result is the same.
-    """
-    halo = gap_seconds + 1
-    products = broadcast_if_small(
-        staged_products.select("product_id", "safe_temp_min_c", "safe_temp_max_c")
-        .withColumn("_known", F.lit(True)),
-        DIMENSION_ROWS,
-    )
-    legs = (
-        staged_legs.select("leg_id", "shipment_id", "leg_end_ts")
-        .join(staged_shipments.select("shipment_id", "product_id"), "shipment_id")
-        .join(products, "product_id", "left")
-        .select("leg_id", "leg_end_ts", "safe_temp_min_c", "safe_temp_max_c",
-                F.coalesce("_known", F.lit(False)).alias("product_known"))
-    )
-    micros = F.unix_micros(F.col("reading_ts"))
-    chunk = F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
-    in_tail = (micros - chunk * F.lit(chunk_seconds * 1_000_000)) >= F.lit(
-        (chunk_seconds - halo) * 1_000_000)
-    readings = staged_readings.select("reading_id", "leg_id", "device_id", "reading_ts",
-                                      "temperature_value", "temperature_unit")
-    with_ctx = readings.join(legs, "leg_id").withColumn("_home", chunk)
-    spread = with_ctx.withColumn(
-        "chunk", F.explode(F.when(in_tail, F.array(F.col("_home"), F.col("_home") + 1))
-                           .otherwise(F.array(F.col("_home"))))
-    ).withColumn("_context", F.col("chunk") != F.col("_home")).repartition("leg_id", "chunk")
-
-    by_series = Window.partitionBy("leg_id", "device_id", "chunk").orderBy("reading_ts", "reading_id")
-    prev = F.lag("reading_ts").over(by_series)
-    kept = (
-        spread.withColumn("_prev", prev)
-        .filter(~F.col("_context"))
-        .filter(F.col("_prev").isNull()
-                | (F.timestamp_diff("SECOND", F.col("_prev"), F.col("reading_ts")) > F.lit(gap_seconds)))
-        .withColumn("temperature_value_c", to_celsius("temperature_value", "temperature_unit"))
-    )
-
-    firsts = kept.groupBy("leg_id", "chunk").agg(F.min("reading_ts").alias("_first"))
-    following = firsts.select(
-        "leg_id", "chunk",
-        F.lead("_first").over(Window.partitionBy("leg_id").orderBy("chunk")).alias("_next_chunk_ts"),
-    )
-    by_chunk = Window.partitionBy("leg_id", "chunk").orderBy("reading_ts", "reading_id")
-    nxt = F.coalesce(F.lead("reading_ts").over(by_chunk), F.col("_next_chunk_ts"), F.col("leg_end_ts"))
-    per_reading = kept.join(following, ["leg_id", "chunk"], "left").select(
-        "leg_id", "device_id", "product_known",
-        whole_minutes_between(F.col("reading_ts"), nxt).cast("bigint").alias("minutes"),
-        deviation_expr("temperature_value_c", "safe_temp_min_c", "safe_temp_max_c").alias("dev"),
-        midpoint_deviation_decimal("temperature_value_c", "safe_temp_min_c", "safe_temp_max_c")
-        .alias("mid_dev"),
-    )
-    return per_reading.groupBy("leg_id", "device_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(F.when(F.col("dev") > 0, F.greatest(F.col("minutes"), F.lit(0))).otherwise(F.lit(0)))
-        .alias("minutes_out"),
-        F.max("dev").alias("max_dev"),
-        F.sum("mid_dev").alias("dev_sum"),
-        F.count("mid_dev").alias("dev_n"),
-        F.max("product_known").alias("product_known"),
-    )

@@ -65,14 +65,13 @@ BUILD_COLUMNS = ["model", "layer", "status", "check_name", "kind", "severity", "
 class BuildPolicy:
     """Which failed checks stop downstream models.
 
-    By default a failed key check (unique or not null on a model's key) or
-    a failed singular check stops everything downstream, since the grain
-    of what follows would be wrong; failed attribute, accepted-value and
-    reference checks are reported as warnings and do not stop the build.
-    With ``strict`` every failed check stops downstream models.
+    By default every failed check stops downstream models.  Without
+    ``strict`` only a failed key check (unique or not null on a model's key)
+    or a failed singular check does, since the grain of what follows would
+    be wrong; other failures are then reported as warnings.
     """
 
-    strict: bool = False
+    strict: bool = True
 
     def severity(self, check: Check, key_columns: dict[str, str]) -> str:
         if self.strict or check.kind == "singular":
@@ -164,6 +163,9 @@ def build_and_test(spark: SparkSession, layers: Layers, target_dir: str,
         built[name] = spark.read.parquet(path)
         model_checks = [c for c in checks.get(name, [])
                         if c.parent is None or c.parent in built]
+        for c in checks.get(name, []):
+            if c not in model_checks:  # its parent model was not built
+                rows.append((name, layer, "skipped", c.name, c.kind, c.severity, None, None))
         inputs = dict(built)
         inputs["sequencing_input"] = built.get("stage_events")
         results = run_checks(model_checks, inputs).collect() if model_checks else []

@@ -1,15 +1,8 @@
-"""Where jobs write intermediate and published tables.
-
-Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only when the session has none (a local run or a
-test) is a fresh private folder created and registered as the checkpoint
-folder, so later checkpoints of the same session land beside it.
-"""
+"""Where jobs write intermediate and published tables: the shared folder in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +11,15 @@ _CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, created privately if the session names none."""
-    root = spark.conf.get(_CONF, None)
+    """The session's checkpoint folder, which the driver and all executors share.
+
+    Raises RuntimeError when the session has none: a folder of this machine
+    would be out of the other executors' reach.
+    """
+    root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="coldtrace-")
-        spark.conf.set(_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError(f"set {_CONF} to a folder that the driver and all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 

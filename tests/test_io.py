@@ -114,7 +114,8 @@ def test_build_and_test_skips_downstream_of_failed_key_checks(spark, tmp_path):
 
     d = write_raw(spark, str(tmp_path), shipments=[shipment("S1")], shipment_legs=[leg("L1")],
                   sensor_readings=[reading("r1")])
-    rows = rebuild.build_and_test(spark, Layers(spark, d), os.path.join(str(tmp_path), "b")).collect()
+    rows = rebuild.build_and_test(spark, Layers(spark, d), os.path.join(str(tmp_path), "b"),
+                                  rebuild.BuildPolicy(strict=False)).collect()
     assert {r.status for r in rows} == {"built"}
     strict = rebuild.build_and_test(spark, Layers(spark, d), os.path.join(str(tmp_path), "c"),
                                     rebuild.BuildPolicy(strict=True)).collect()

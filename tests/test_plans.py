@@ -8,7 +8,6 @@ import pytest
 
 from coldtrace import jobs
 from coldtrace.layers import Layers
-from coldtrace.operators import star
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -33,16 +32,10 @@ def test_no_python_evaluation_and_partitioned_reading_windows(spark, sf001, name
             assert re.match(r"(leg_id|device_id|shipment_id)#", spec.strip()), spec
 
 
-def test_series_moves_readings_twice(spark, sf01):
-    lay = Layers(spark, sf01)
-    series = star.leg_series(lay.readings, lay.legs, lay.shipments, lay.products)
-    plan = _plan(series)
-    leg_exchanges = re.findall(r"Exchange hashpartitioning\(leg_id#\d+, \d+\)", plan)
-    distinct_exchanges = [x for x in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-                          if x.startswith("reading_id")]
-    # readings: the staging distinct, then one exchange by leg; the leg context: one exchange by leg
-    assert len(distinct_exchanges) == 1, plan
-    assert len(leg_exchanges) == 2, plan
+def test_dedup_moves_readings_once(spark, sf01):
+    plan = _plan(Layers(spark, sf01).deduped)
+    assert len(re.findall(r"Exchange (?!SinglePartition)", plan)) == 1, plan
+    assert "Exchange hashpartitioning(leg_id" in plan
 
 
 def test_dimension_sides_are_broadcast(spark, sf001):
