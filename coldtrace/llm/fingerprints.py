@@ -13,8 +13,11 @@ text two documents share.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,11 +70,15 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
 
 
 def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    (equal_a, like_a), (equal_b, like_b) = _from_hex(left), _from_hex(right)
+    return pa.array(_compare(_from_hex(left), _from_hex(right)), pa.float64())
+
+
+def _compare(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    (equal_a, like_a), (equal_b, like_b) = left, right
     a, b = like_a.view(np.int16).astype(np.float64), like_b.view(np.int16).astype(np.float64)
     norms = np.sqrt((a * a).sum(1) * (b * b).sum(1))
     cosine = np.clip((a * b).sum(1) / np.where(norms == 0, 1, norms), 0, 1)
-    return pa.array(np.where((equal_a == equal_b).all(1), 1.0, cosine), pa.float64())
+    return np.where((equal_a == equal_b).all(1), 1.0, cosine)
 
 
 def _add(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -102,28 +109,84 @@ def without_paragraphs(old: Column, removed: Column) -> Column:
     return F.arrow_udf(_subtract, "string")(old, removed)
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    press = zstandard.ZstdCompressor(level=1)
+    return pa.array([press.compress((text.as_py() or "").encode("utf-8")) for text in texts], pa.binary())
+
+
+def _restore(rows: pa.Array) -> pa.Array:
+    press = zstandard.ZstdDecompressor()
+    return pa.array([None if row is None else press.decompress(row).decode("utf-8") for row in rows.to_pylist()], pa.string())
+
+
+_EDITED = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+# Rows whose texts are held whole at a time.
+_ROWS = 256
+
+
+def _compare_edited(texts: pa.Array, following: pa.Array) -> pa.Array:
+    parts = []
+    for at in range(0, len(texts), _ROWS):
+        own, after = (_restore(column.slice(at, _ROWS)).to_pylist() for column in (texts, following))
+        edited = [text[: len(text) - len(text) // 2] + other[: len(text) // 2] for text, other in zip(own, after)]
+        vectors, changed, others = (_vectors(pa.array(column, pa.string())) for column in (own, edited, after))
+        columns = [
+            pa.array([len(text) for text in own], pa.int64()),
+            pa.array([hashlib.sha256(text.encode("utf-8")).hexdigest() for text in edited], pa.string()),
+            _to_hex(*vectors),
+            _to_hex(*changed),
+            pa.array(_compare(vectors, changed), pa.float64()),
+            pa.array(_compare(vectors, others), pa.float64()),
+        ]
+        parts.append(pa.StructArray.from_arrays(columns, [field.split()[0] for field in _EDITED.split(", ")]))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
+
+
+def compare_edited(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Fingerprint every text and an edited version of it, and compare both with the next text.
+
+    The edited text ends with the beginning of the next text (in descending
+    key order) in place of its own last ``floor(n_chars / 2)`` characters.
+    """
+    paired = _with_next(spark, docs.select(key, text), key, text)
+    compared = F.arrow_udf(_compare_edited, _EDITED).asNondeterministic()
+    return paired.select(key, compared(F.col(text), F.col("_next")).alias("c")).select(key, "c.*")
+
+
 def with_next_text(spark: SparkSession, docs: DataFrame, key: str, text: str, out: str) -> DataFrame:
     """``docs`` with the text of the next row in descending ``key`` order; the last row gets the first row's.
 
+    Null texts become empty.  Null keys come last; rows of equal keys are
+    ordered by a hash of their text.
+    """
+    restored = F.arrow_udf(_restore, "string")
+    paired = _with_next(spark, docs, key, text)
+    return paired.withColumn(text, restored(F.col(text))).withColumn(out, restored(F.col("_next"))).select(*docs.columns, out)
+
+
+def _with_next(spark: SparkSession, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` with ``text`` compressed, and the next row's compressed text as ``_next``.
+
     Rows are cut into key ranges at approximate quantiles and each range is
-    ordered by itself; only the first text of each range crosses over.  Null
-    keys come last.  Rows of equal keys follow each other in text order.
+    ordered by itself; only the first text of each range crosses over.  Texts
+    are compressed one by one before they move, which halves what is shuffled.
     """
     place = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx(place, [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0] or []
     cuts = F.array(*[F.lit(cut).cast("long") for cut in sorted(set(cuts))])
-    ranged = docs.withColumn("_place", place).withColumn("_range", F.size(F.filter(cuts, lambda cut: cut >= F.col("_place"))))
+    squeezed = F.arrow_udf(_compress, "binary")
+    ranged = docs.withColumn("_place", place).withColumn("_tie", F.xxhash64(text)).withColumn("_range", F.size(F.filter(cuts, lambda cut: cut >= F.col("_place"))))
     heads = [tuple(r) for r in ranged.groupBy("_range").agg(F.max("_place")).orderBy("_range").collect()]
     if not heads:
-        return docs.withColumn(out, F.lit(None).cast("string"))
+        return docs.withColumns({text: F.col(text).cast("binary"), "_next": F.lit(None).cast("binary")})
     before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
     crossing = (
         ranged.where(F.col("_place").isin(list(before)))
         .groupBy("_place")
-        .agg(F.max(F.coalesce(text, F.lit(""))).alias("_first"))
+        .agg(squeezed(F.max_by(text, "_tie")).alias("_first"))
         .select(F.create_map(*[F.lit(x).cast("long") for pair in before.items() for x in pair])[F.col("_place")].cast("int").alias("_range"), "_first")
     )
-    order = Window.partitionBy("_range").orderBy(F.desc("_place"), F.desc(F.coalesce(text, F.lit(""))))
-    following = ranged.withColumn("_next", F.lead(F.coalesce(text, F.lit(""))).over(order))
-    return following.join(F.broadcast(crossing), "_range", "left").select(*docs.columns, F.coalesce("_next", "_first").alias(out))
+    order = Window.partitionBy("_range").orderBy(F.desc("_place"), F.desc("_tie"))
+    following = ranged.withColumn(text, squeezed(F.col(text))).withColumn("_next", F.lead(text).over(order))
+    return following.join(F.broadcast(crossing), "_range", "left").select(*docs.columns, F.coalesce("_next", "_first").alias("_next"))

@@ -64,26 +64,7 @@ def document_fingerprints(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     The edited text ends with the beginning of the next document instead of its own second half.
     """
-    docs = _table(spark, raw_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    length = F.length("text")
-    half = F.floor(length / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next", F.lit(1), half))
-    own, changed, following = (fingerprints.fingerprint(F.col(c)) for c in ("text", "edited", "next"))
-    return (
-        fingerprints.with_next_text(spark, docs, "doc_id", "text", "next")
-        .withColumn("edited", edited)
-        .select(
-            "doc_id",
-            length.cast("long").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            own.alias("fingerprint"),
-            changed.alias("edited_fingerprint"),
-            following.alias("next_fingerprint"),
-        )
-        .withColumn("near_edited", fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-        .withColumn("near_next", fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")))
-        .drop("next_fingerprint")
-    )
+    return fingerprints.compare_edited(spark, _table(spark, raw_dir, "documents"))
 
 
 def document_quality_rules(spark: SparkSession, raw_dir: str) -> DataFrame:

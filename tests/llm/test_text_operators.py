@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -90,6 +91,13 @@ def test_next_text_follows_descending_keys(spark, no_docs):
     df = spark.createDataFrame(rows, "k long, t string").repartition(5)
     got = {r.k: r.next for r in fingerprints.with_next_text(spark, df, "k", "t", "next").collect()}
     assert got == {i * i: f"text {(i - 1) % 57}" for i in range(57)}
+    edited = {r.k: r for r in fingerprints.compare_edited(spark, df, "k", "t").collect()}
+    for i in range(57):
+        text, after = f"text {i}", f"text {(i - 1) % 57}"
+        half = len(text) // 2
+        assert edited[i * i].edited_sha256 == hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
+        assert 0 <= edited[i * i].near_next <= 1
+    assert fingerprints.compare_edited(spark, no_docs).count() == 0
     assert fingerprints.with_next_text(spark, no_docs, "doc_id", "text", "next").count() == 0
 
 
