@@ -42,6 +42,10 @@ def decode(ids: Column, model: str) -> Column:
 
     def run(rows: pa.Array) -> pa.Array:
         library = span_table(model).library
-        return pa.array([None if ids is None else library.decode(ids) for ids in rows.to_pylist()], pa.string())
+        flat, edges = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+        known = rows.is_valid().to_pylist()
+        # one row's ids at a time become Python integers
+        texts = (library.decode(flat[a:b].tolist()) if valid else None for a, b, valid in zip(edges[:-1], edges[1:], known))
+        return pa.array(texts, pa.string())
 
     return F.arrow_udf(run, "string")(ids)
