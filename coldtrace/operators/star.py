@@ -241,11 +241,25 @@ def leg_emissions(leg_metadata: DataFrame, dim_carriers: DataFrame) -> DataFrame
 def assemble_fact(leg_metadata: DataFrame, exposure: DataFrame, dim_carriers: DataFrame,
                   threshold_minutes: int = DEFAULT_RISK_MINUTES) -> DataFrame:
     """Join leg metadata, per-leg exposure and carrier factors into the fact's 20 columns."""
+    return score_legs(with_carrier_factor(leg_metadata, dim_carriers), exposure, threshold_minutes)
+
+
+def with_carrier_factor(leg_metadata: DataFrame, dim_carriers: DataFrame) -> DataFrame:
+    """Add the carrier's emissions factor to each leg, null for an unknown carrier."""
     carriers = broadcast_if_small(
         dim_carriers.select("carrier_id", "emissions_factor_kg_co2_per_km"), DIMENSION_ROWS
     )
+    return leg_metadata.join(carriers, "carrier_id", "left")
+
+
+def score_legs(legs: DataFrame, exposure: DataFrame, threshold_minutes: int = DEFAULT_RISK_MINUTES,
+               how: str = "left") -> DataFrame:
+    """The fact's 20 columns from legs with their carrier's factor and per-leg exposure.
+
+    With ``how="inner"`` only legs that have an exposure row are returned.
+    """
     e = exposure.withColumn("_present", F.lit(True))
-    joined = leg_metadata.join(e, "leg_id", "left").join(carriers, "carrier_id", "left")
+    joined = legs.join(e, "leg_id", how)
     present = F.coalesce(F.col("_present"), F.lit(False))
     return joined.select(
         "leg_id", "shipment_id", "leg_sequence", "device_id", "product_id", "route_id",
@@ -284,24 +298,34 @@ def leg_series_from_normalized(normalized: DataFrame, staged_legs: DataFrame,
     drift rule's join condition).  The join to leg context, the interval
     window and this aggregate all run inside the leg partitioning.
     """
+    legs = staged_legs.select("leg_id", "shipment_id", "leg_end_ts").join(
+        staged_shipments.select("shipment_id", "product_id"), "shipment_id")
+    return leg_series_of_ranged_legs(normalized, with_safe_range(legs, staged_products))
+
+
+def with_safe_range(legs: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Add the product's safe range to each leg, and ``product_known``: whether the master has it."""
     products = broadcast_if_small(
         staged_products.select("product_id", "safe_temp_min_c", "safe_temp_max_c")
         .withColumn("_known", F.lit(True)),
         DIMENSION_ROWS,
     )
-    legs = (
-        staged_legs.select("leg_id", "shipment_id", "leg_end_ts")
-        .join(staged_shipments.select("shipment_id", "product_id"), "shipment_id")
-        .join(products, "product_id", "left")
-        .select("leg_id", "leg_end_ts", "safe_temp_min_c", "safe_temp_max_c",
-                F.coalesce("_known", F.lit(False)).alias("product_known"))
-    )
+    return legs.join(products, "product_id", "left").withColumn(
+        "product_known", F.coalesce("_known", F.lit(False))).drop("_known")
+
+
+def leg_series_of_ranged_legs(normalized: DataFrame, legs: DataFrame, *keep: str) -> DataFrame:
+    """``leg_series_from_normalized`` for legs that already carry their safe range.
+
+    ``keep`` names further columns of ``legs`` to return.
+    """
+    legs = legs.select("leg_id", "leg_end_ts", "safe_temp_min_c", "safe_temp_max_c", "product_known", *keep)
     readings = normalized.select("reading_id", "leg_id", "device_id", "reading_ts",
                                  "temperature_value_c")
     # A sort-merge join keeps the readings in their leg partitioning, so the
     # interval window and the per-(leg, logger) aggregate below need no exchange.
     per_reading = readings.join(legs.hint("merge"), "leg_id").select(
-        "leg_id", "device_id", "product_known",
+        "leg_id", "device_id", "product_known", *keep,
         _minutes_to_next().alias("minutes"),
         deviation_expr("temperature_value_c", "safe_temp_min_c", "safe_temp_max_c").alias("dev"),
         midpoint_deviation_decimal("temperature_value_c", "safe_temp_min_c", "safe_temp_max_c")
@@ -315,6 +339,7 @@ def leg_series_from_normalized(normalized: DataFrame, staged_legs: DataFrame,
         F.sum("mid_dev").alias("dev_sum"),
         F.count("mid_dev").alias("dev_n"),
         F.max("product_known").alias("product_known"),
+        *[F.max(name).alias(name) for name in keep],
     )
 
 
@@ -328,9 +353,13 @@ def exposure_from_series(series: DataFrame, flagged: DataFrame) -> DataFrame:
     """
     f = broadcast_if_small(flagged.select("device_id").withColumn("_flag", F.lit(True)),
                            DEVICE_ROWS)
-    drifted = F.coalesce(F.col("_flag"), F.lit(False))
+    return exposure_of_marked_series(series.join(f, "device_id", "left"), F.coalesce("_flag", F.lit(False)))
+
+
+def exposure_of_marked_series(series: DataFrame, drifted: F.Column) -> DataFrame:
+    """Per-leg exposure from (leg, logger) rows, given which rows come from drifted loggers."""
     clean = ~drifted
-    return series.join(f, "device_id", "left").groupBy("leg_id").agg(
+    return series.groupBy("leg_id").agg(
         F.sum("readings").cast("bigint").alias("total_readings"),
         F.sum(F.when(drifted, F.col("readings")).otherwise(F.lit(0))).cast("bigint")
         .alias("drift_flagged_readings"),
