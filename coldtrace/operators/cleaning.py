@@ -34,21 +34,25 @@ def with_previous_timestamp(readings: DataFrame, series_keys=("leg_id", "device_
     return readings.withColumn(out, F.lag(ts).over(w))
 
 
-def dedup_readings(staged: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-                   series_keys=("leg_id", "device_id")) -> DataFrame:
-    """Drop rapid-fire duplicates within each series (leg and logger).
+def mark_kept_readings(staged: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
+                       series_keys=("leg_id", "device_id")) -> DataFrame:
+    """Add ``kept``: whether a reading is no rapid-fire duplicate within its series (leg and logger).
 
     Readings are ordered by time, ties by id.  A reading is kept when it is
     first or lies more than ``gap_seconds`` whole seconds after the reading
     just before it, kept or not, so 0, 50, 100 and 150 s keep only 0.
     Value, unit and arrival time play no part.
     """
-    cols = staged.columns
-    prev = with_previous_timestamp(staged, series_keys)
     keep = F.col("prev_reading_ts").isNull() | (
         whole_seconds_between("prev_reading_ts", "reading_ts") > F.lit(gap_seconds)
     )
-    return prev.filter(keep).select(*cols)
+    return with_previous_timestamp(staged, series_keys).withColumn("kept", keep).drop("prev_reading_ts")
+
+
+def dedup_readings(staged: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
+                   series_keys=("leg_id", "device_id")) -> DataFrame:
+    """Drop rapid-fire duplicates within each series, by the rule of ``mark_kept_readings``."""
+    return mark_kept_readings(staged, gap_seconds, series_keys).where("kept").drop("kept")
 
 
 def normalize_units(deduped: DataFrame) -> DataFrame:
