@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.layers import Layers
+from coldtrace.plans.layer_views import view_queries
 
 BRONZE_MODELS = ("stage_products", "stage_carriers", "stage_routes", "stage_shipments",
                  "stage_legs", "stage_readings", "stage_events")
@@ -62,42 +63,31 @@ def relation_name(schema: str, model: str) -> str:
     return f"`{schema}`.`{model}`"
 
 
-def view_name(schema: str, model: str) -> str:
-    """Session view name of a published view; the dotted name is one quoted identifier."""
-    return f"`{schema}.{model}`"
-
-
 def publish_layers(spark: SparkSession, layers: Layers, target: str, base_schema: str,
                    warehouse_dir: str) -> DataFrame:
     """Publish the 17 models for ``target``; return one row per relation.
 
-    Views are session views whose names carry their schema; tables are
-    Parquet tables of a catalog database located under ``warehouse_dir``,
-    overwritten on every run, so a rerun replaces rather than appends.
+    Each schema is a catalog database under ``warehouse_dir``.  Staging and
+    cleaning models become catalog views over the raw files, which any session
+    can read and which follow new raw data.  Star models become Parquet
+    tables, overwritten on every run, so a rerun replaces rather than appends.
     """
-    rows = []
-    for model, df in model_frames(layers).items():
-        layer = layer_of(model)
-        schema = schema_name(target, base_schema, layer)
-        kind = MATERIALIZATION[layer]
-        if kind == "view":
-            df.createOrReplaceTempView(view_name(schema, model))
-        else:
-            location = os.path.join(warehouse_dir, f"{schema}.db")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
-            df.write.mode("overwrite").format("parquet").saveAsTable(relation_name(schema, model))
-        rows.append((target, model, layer, schema, kind))
+    schemas = {layer: schema_name(target, base_schema, layer) for layer in MATERIALIZATION}
+    for schema in schemas.values():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{os.path.join(warehouse_dir, schema)}.db'")
+    for model, query in view_queries(layers.location, schemas["bronze"], schemas["silver"]).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {relation_name(schemas[layer_of(model)], model)} AS {query}")
+    frames = model_frames(layers)
+    for model in GOLD_MODELS:
+        frames[model].write.mode("overwrite").format("parquet").saveAsTable(relation_name(schemas["gold"], model))
+    rows = [(target, model, layer_of(model), schemas[layer_of(model)], MATERIALIZATION[layer_of(model)]) for model in frames]
     return spark.createDataFrame(rows, "target string, relation string, layer string, "
                                        "schema_name string, materialization string")
 
 
 def read_published(spark: SparkSession, target: str, base_schema: str, model: str) -> DataFrame:
     """Read a published model back by its target and name."""
-    layer = layer_of(model)
-    schema = schema_name(target, base_schema, layer)
-    if MATERIALIZATION[layer] == "view":
-        return spark.table(view_name(schema, model))
-    return spark.table(relation_name(schema, model))
+    return spark.table(relation_name(schema_name(target, base_schema, layer_of(model)), model))
 
 
 def published_row_counts(spark: SparkSession, target: str, base_schema: str) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldtrace.layers import Layers
 from coldtrace.plans import publish
 from coldtrace.sources import csv
+from coldtrace.sources.raw import scan_raw
 from coldtrace.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from tests.builders import write_raw
 
@@ -97,6 +99,27 @@ def test_publish_isolates_targets(spark, tmp_path, sf001):
     assert counts["dim_product"] == lay.products.count() + 1
 
 
+def test_published_relations_are_read_by_any_session_and_views_follow_new_rows(spark, tmp_path, sf001):
+    raw = os.path.join(str(tmp_path), "raw")
+    for table in RAW_SCHEMAS:
+        scan_raw(spark, sf001, table).write.parquet(os.path.join(raw, f"{table}.parquet"))
+    for target, base in (("dev", "analytics"), ("ci", "pr_8")):
+        relations = publish.publish_layers(spark, Layers(spark, raw), target, base, os.path.join(str(tmp_path), "wh")).collect()
+        expected = publish.model_frames(Layers(spark, raw))
+        other = spark.newSession()
+        assert {r.relation for r in relations} == set(expected)
+        for r in relations:
+            got, want = other.table(f"{r.schema_name}.{r.relation}"), expected[r.relation]
+            assert got.dtypes == want.dtypes
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), r.relation
+    before = spark.table("pr_8_silver.flag_drifted_readings").count()
+    late = scan_raw(spark, sf001, "sensor_readings").limit(1).withColumns(
+        {"reading_id": F.lit("made up"), "leg_id": F.lit("made up")})
+    late.write.mode("append").parquet(os.path.join(raw, "sensor_readings.parquet"))
+    spark.catalog.refreshByPath(raw)
+    assert spark.newSession().table("pr_8_silver.flag_drifted_readings").count() == before + 1
+
+
 def test_build_star_schema_rerun_replaces(spark, tmp_path, sf001):
     from coldtrace.plans import rebuild
 
