@@ -337,24 +337,22 @@ def quality_summary(raw, staged_readings: DataFrame, staged_legs: DataFrame,
     ).agg(F.count_distinct("shipment_id").alias("value")).select(
         F.lit("shipments_with_out_of_sequence_delivery").alias("metric"),
         F.col("value").cast("bigint").alias("value"))
-    tagged = staged_readings.select(F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(
-        deduped.select(F.lit(0).alias("_s"), F.lit(1).alias("_d")))
-    duplicates = tagged.agg((F.sum("_s") - F.sum("_d")).alias("value")).select(
-        F.lit("duplicate_readings").alias("metric"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))
     received = deduped.groupBy("leg_id").agg(F.count(F.lit(1)).alias("received"))
     dropped = staged_legs.select("leg_id", expected_readings().alias("expected")).join(
         received, "leg_id", "left"
     ).agg(F.sum(F.greatest(F.col("expected") - F.coalesce(F.col("received"), F.lit(0)), F.lit(0)))
           .alias("value")).select(F.lit("readings_dropped").alias("metric"),
                                   F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))
-    flagged = drift.filter(F.col("is_drift_flagged")).select("device_id")
-    from_drifted = staged_readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("n")).join(
-        flagged, "device_id", "left_semi"
-    ).agg(F.sum("n").alias("value")).select(
-        F.lit("readings_from_drifted_devices").alias("metric"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))
-    out = volumes + [shipments, early, duplicates, dropped, from_drifted]
+    # Staged readings are counted once per logger; both remaining numbers follow from those counts.
+    n = F.count(F.lit(1))
+    per_logger = staged_readings.groupBy("device_id").agg(n.alias("staged"), n.alias("surplus")).unionByName(
+        deduped.groupBy("device_id").agg(F.lit(0).cast("bigint").alias("staged"), (-n).alias("surplus")))
+    flagged = drift.filter(F.col("is_drift_flagged")).select("device_id", F.lit(True).alias("_flagged"))
+    readings = per_logger.join(flagged, "device_id", "left").agg(
+        F.coalesce(F.sum("surplus"), F.lit(0)).alias("duplicate_readings"),
+        F.coalesce(F.sum(F.when(F.col("_flagged"), F.col("staged"))), F.lit(0)).alias("readings_from_drifted_devices"),
+    ).unpivot([], ["duplicate_readings", "readings_from_drifted_devices"], "metric", "value")
+    out = volumes + [shipments, early, dropped, readings]
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,8 @@ def daily_run_summary(spark: SparkSession, layers: Layers, run_dir: str) -> Data
     """
     raw = layers.raw
     day = latest_arrival_day(raw.sensor_readings)
-    earlier = utc_date("ingested_at") < F.lit(day)
+    # A plain comparison of the stored column, which lets the scan skip row groups.
+    earlier = F.col("ingested_at") < F.lit(datetime.combine(day, time(), timezone.utc))
     before_raw = raw.with_tables(
         sensor_readings=raw.sensor_readings.filter(earlier),
         shipment_events=raw.shipment_events.filter(earlier),

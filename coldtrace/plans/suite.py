@@ -25,7 +25,7 @@ BRONZE = {
 }
 
 LAYER = {
-    **{m: "bronze" for m in BRONZE.values()},
+    **{m: "bronze" for m in (*BRONZE, *BRONZE.values())},
     **{m: "silver" for m in ("dedup_readings", "normalize_units", "device_drift",
                              "flag_drifted_readings", "sequence_events")},
     **{m: "gold" for m in ("dim_product", "dim_route", "dim_carrier", "dim_date", "leg_conditions")},
@@ -63,10 +63,11 @@ def _relationship(model: str, column: str, parent: str, parent_column: str) -> C
                  "relationships", parent=parent, parent_column=parent_column)
 
 
-def bronze_checks() -> list[Check]:
-    """Checks declared on the staging models (33)."""
+def bronze_checks(on_raw: bool = False) -> list[Check]:
+    """Checks declared on the staging models (33), or the same ones on the raw tables."""
     out: list[Check] = []
-    for raw, model in BRONZE.items():
+    names = {raw: raw if on_raw else staged for raw, staged in BRONZE.items()}
+    for raw, model in names.items():
         key = RAW_KEYS[raw]
         out += _keyed(model, key)
         out += [_not_null(model, c) for c in RAW_NOT_NULL[raw] if c != key]
@@ -76,7 +77,7 @@ def bronze_checks() -> list[Check]:
                                  values=values))
         for child, col, parent, pcol in RAW_RELATIONSHIPS:
             if child == raw:
-                out.append(_relationship(model, col, BRONZE[parent], pcol))
+                out.append(_relationship(model, col, names[parent], pcol))
     return out
 
 
@@ -109,11 +110,11 @@ def gold_checks() -> list[Check]:
 
 
 SINGULAR = {
-    "assert_no_rapid_fire_duplicates_post_dedup": "dedup_readings",
-    "assert_unit_normalization_correct": "normalize_units",
-    "assert_event_sequencing_preserves_row_count": "sequence_events",
-    "assert_drift_flagged_legs_unscoreable": "leg_conditions",
-    "assert_missing_metadata_resolved_consistently": "leg_conditions",
+    "check_rapid_fire": "dedup_readings",
+    "check_unit_conversion": "normalize_units",
+    "check_row_count_parity": "sequence_events",
+    "check_drift_unscoreable": "leg_conditions",
+    "check_missing_metadata": "leg_conditions",
 }
 
 
@@ -123,22 +124,21 @@ def singular_checks() -> list[Check]:
 
 
 def suite_checks() -> list[Check]:
-    """All 69 checks in model order."""
-    return bronze_checks() + silver_checks() + gold_checks() + singular_checks()
+    """All 69 checks in model order; the first 33 test the raw tables, repeated rows included."""
+    return bronze_checks(on_raw=True) + silver_checks() + gold_checks() + singular_checks()
 
 
 def _singular_violations(name: str, models: dict[str, DataFrame]) -> DataFrame:
-    if name == "assert_no_rapid_fire_duplicates_post_dedup":
+    if name == "check_rapid_fire":
         return checks.rapid_fire(models["dedup_readings"])
-    if name == "assert_unit_normalization_correct":
+    if name == "check_unit_conversion":
         return checks.unit_conversion_errors(models["normalize_units"])
-    if name == "assert_event_sequencing_preserves_row_count":
-        staged = models.get("sequencing_input", models["stage_events"])
-        return checks.row_count_parity(staged, models["sequence_events"])
-    if name == "assert_drift_flagged_legs_unscoreable":
+    if name == "check_row_count_parity":
+        return checks.row_count_parity(models["stage_events"], models["sequence_events"])
+    if name == "check_drift_unscoreable":
         return checks.drift_unscoreable_violations(models["leg_conditions"],
                                                    models["flag_drifted_readings"])
-    if name == "assert_missing_metadata_resolved_consistently":
+    if name == "check_missing_metadata":
         return checks.missing_metadata_violations(models["leg_conditions"])
     raise KeyError(name)
 
@@ -233,23 +233,14 @@ def run_checks(checks_to_run: list[Check], models: dict[str, DataFrame]) -> Data
     return result.withColumn("passed", F.col("violations") == 0).select(*SUITE_COLUMNS)
 
 
-def suite_models(layers, raw_for_bronze: bool = True) -> dict[str, DataFrame]:
-    """Model name to DataFrame for the suite; bronze checks read the raw tables when asked."""
-    models = {
+def suite_models(layers) -> dict[str, DataFrame]:
+    """Every table that the suite reads, by name."""
+    return {
+        **{raw: layers.raw[raw] for raw in BRONZE},
+        "stage_shipments": layers.shipments, "stage_events": layers.events,
         "dedup_readings": layers.deduped, "normalize_units": layers.normalized,
         "device_drift": layers.drift, "flag_drifted_readings": layers.flagged,
         "sequence_events": layers.sequenced, "dim_product": layers.dim_product,
         "dim_route": layers.dim_route, "dim_carrier": layers.dim_carrier,
         "dim_date": layers.dim_date, "leg_conditions": layers.leg_conditions,
     }
-    staged = {
-        "stage_products": layers.products, "stage_carriers": layers.carriers,
-        "stage_routes": layers.routes, "stage_shipments": layers.shipments,
-        "stage_legs": layers.legs, "stage_readings": layers.readings,
-        "stage_events": layers.events,
-    }
-    models["sequencing_input"] = layers.events
-    if raw_for_bronze:
-        staged = {model: layers.raw[raw] for raw, model in BRONZE.items()}
-    models.update(staged)
-    return models

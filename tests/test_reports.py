@@ -33,16 +33,50 @@ def test_daily_run_summary_equals_two_full_builds(spark, tmp_path, sf01):
     assert checks.count() == 69
 
 
-def test_daily_run_summary_reports_a_leg_pushed_over_by_the_last_day(spark, tmp_path):
-    reads = [reading("a", t_seconds=0, value=12.0, ingest_delay=10),
-             reading("b", t_seconds=900, value=12.0, ingest_delay=10),
-             reading("c", t_seconds=1800, value=12.0, ingest_delay=86400)]
+def test_daily_run_summary_reports_only_the_leg_pushed_over_by_the_last_day(spark, tmp_path):
+    # one logger a leg, so that none counts as drifted
+    reads = [reading("a", "L1", "D1", t_seconds=0, value=5.0), reading("b", "L1", "D1", t_seconds=900, value=12.0, ingest_delay=86400),
+             reading("c", "L2", "D2", t_seconds=0, value=12.0), reading("d", "L2", "D2", t_seconds=900, value=12.0, ingest_delay=86400),
+             reading("e", "L3", "D3", t_seconds=0, value=5.0), reading("f", "L3", "D3", t_seconds=900, value=5.0, ingest_delay=86400)]
     d = write_raw(spark, str(tmp_path), shipments=[shipment("S1")],
-                  shipment_legs=[leg("L1", end=120)], sensor_readings=reads)
-    got = run_summary.daily_run_summary(spark, Layers(spark, d), os.path.join(str(tmp_path), "r"))
-    rows = got.collect()
-    # before the last day: readings at 0 and 15 min, 120 - 0 = 120 minutes out already
-    assert rows == [] or rows[0].previous_flag is not True
+                  shipment_legs=[leg(f"L{i}", device=f"D{i}", end=120) for i in (1, 2, 3)], sensor_readings=reads)
+    got = run_summary.daily_run_summary(spark, Layers(spark, d), os.path.join(str(tmp_path), "r")).collect()
+    # L2 was at risk the day before already, and L3 never is
+    assert [r.leg_id for r in got] == ["L1"]
+
+
+def test_risk_reports_on_hand_worked_legs(spark):
+    d1, d2, d3 = (dt.date(2024, 3, day) for day in (1, 2, 3))
+    fact = spark.createDataFrame([
+        ("S1", "P1", "R1", "C1", d1, 100.0, True, 60, 3.0, True, 10.0),
+        ("S1", "P1", "R1", "C1", d1, 300.0, False, 10, 1.0, False, 30.0),
+        ("S2", "P1", "R2", "C1", d3, 200.0, False, 0, 0.0, False, None),
+        ("S3", "P2", "UNKNOWN", "C2", d3, 50.0, True, None, None, None, 5.0),
+    ], "shipment_id string, product_id string, route_id string, carrier_id string, ship_date date, "
+       "planned_distance_km double, has_cold_chain_break boolean, minutes_out_of_range bigint, "
+       "max_temp_deviation_c double, spoilage_risk_flag boolean, estimated_emissions_kg double")
+    routes = spark.createDataFrame([("R1", "truck"), ("R2", "air")], "route_id string, transport_mode string")
+    products = spark.createDataFrame([("P1", "Chilled")], "product_id string, product_name string")
+    calendar = spark.createDataFrame([(d1,), (d2,), (d3,)], "date_day date")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    assert rows(reports.risk_by_route_carrier(fact)) == [
+        ("R1", "C1", 2, 2, 1, 0, 0.5, 1), ("R2", "C1", 1, 1, 0, 0, 0.0, 2), ("UNKNOWN", "C2", 1, 0, 0, 1, None, None)]
+    # minutes 0, 10 and 60: the 90th percentile lies 0.8 of the way from 10 to 60
+    assert rows(reports.exposure_by_product(fact, products)) == [
+        ("P1", "Chilled", 3, 70 / 3, 10.0, 50.0, 60), ("P2", None, 0, None, None, None, None)]
+    assert rows(reports.emissions_vs_risk(fact, routes)) == [
+        ("R1", "truck", 2, 2, 1, 0, 0.5, 40.0, 20.0), ("R2", "air", 1, 1, 0, 0, 0.0, None, None),
+        ("UNKNOWN", None, 1, 0, 0, 1, None, 5.0, 5.0)]
+    assert rows(reports.risk_trend(fact, calendar)) == [
+        (d1, 2, 2, 1, 0, 0.5), (d2, 0, 0, 0, 0, None), (d3, 2, 1, 0, 1, 0.0)]
+    assert rows(reports.mode_tradeoff(fact, routes)) == [
+        ("air", 1, 1, 0, 0, 0.0, None, None), ("truck", 2, 2, 1, 0, 0.5, 40.0, 0.1), (None, 1, 0, 0, 1, None, 5.0, 0.1)]
+    assert rows(reports.shipment_risk_rollup(fact)) == [
+        ("S1", 2, 2, 1, True, 60 + 10, 3.0, 40.0), ("S2", 1, 1, 0, False, 0, 0.0, None), ("S3", 1, 0, 0, None, None, None, 5.0)]
+    assert rows(reports.risk_vs_ground_truth(fact)) == [(False, False, 2), (True, None, 1), (True, True, 1)]
 
 
 def test_approximate_percentiles_are_observed_values_near_the_exact_rank(spark, sf01):
