@@ -166,9 +166,7 @@ def build_and_test(spark: SparkSession, layers: Layers, target_dir: str,
         for c in checks.get(name, []):
             if c not in model_checks:  # its parent model was not built
                 rows.append((name, layer, "skipped", c.name, c.kind, c.severity, None, None))
-        inputs = dict(built)
-        inputs["sequencing_input"] = built.get("stage_events")
-        results = run_checks(model_checks, inputs).collect() if model_checks else []
+        results = run_checks(model_checks, built).collect() if model_checks else []
         failed = False
         for r in results:
             rows.append((name, layer, "built", r.check_name, r.kind, r.severity, r.violations,
