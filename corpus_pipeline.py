@@ -26,8 +26,12 @@ def drop_rule_failures(spark: SparkSession, docs: DataFrame, raw_dir: str) -> Da
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, raw_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the labelled ones among them, takes for good."""
-    model = quality_classifier.fit_quality(docs, spark.read.parquet(f"{raw_dir}/labels.parquet"))
+    """Documents that the classifier takes for good.
+
+    It is fitted on all documents under ``raw_dir``: those that earlier stages
+    removed show it what bad text looks like.
+    """
+    model = quality_classifier.fit_quality(*(spark.read.parquet(f"{raw_dir}/{name}.parquet") for name in ("documents", "labels")))
     return docs.where(model.score(F.col("text")) >= quality_classifier.THRESHOLD)
 
 

@@ -129,6 +129,20 @@ def test_classifier_ranks_held_out_documents(spark, sf01, docs, no_docs):
     assert {r.s for r in docs.select(blank.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_pipeline_classifier_removes_bad_text_that_passes_the_rules(spark, sf001):
+    import corpus_pipeline
+
+    # made up for the test: shouted nonsense without repeats, few symbols and words of common length
+    rng = random.Random(5)
+    shouted = " ".join("".join(rng.choices(("TH", "ER", "AN", "OU", "RE"), k=3)) + "!!" for _ in range(200))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    bad = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast(docs.schema["doc_id"].dataType), "text": F.lit(shouted)})
+    passed = corpus_pipeline.drop_rule_failures(spark, docs.unionByName(bad), sf001).checkpoint()
+    kept = corpus_pipeline.drop_low_quality(spark, passed, sf001).checkpoint()
+    assert passed.where("doc_id = -1").count() == 1 and kept.where("doc_id = -1").count() == 0
+    assert kept.count() > 0.9 * passed.count()
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001, tokenizers_dir):
     import corpus_pipeline
 
