@@ -1,10 +1,12 @@
 """A text-quality classifier learned from positive and unlabelled documents.
 
-Trusted good documents are positives; the rest of the training rows stand for
-web text of unknown quality.  The classifier minimizes the non-negative
-unbiased risk: with a known share of good text (the class prior), the loss on
-positives and on unlabelled text gives an unbiased estimate of the loss on bad
-text, which is held at zero where the estimate would fall below it.
+Documents labelled good are positives; documents without a label stand for web
+text of unknown quality.  Labels of bad text are not read.  The share of good
+text among the unlabelled (the class prior) is estimated from the scores that
+both sets get.  The classifier minimizes the non-negative unbiased risk: with
+the prior, the loss on positives and on unlabelled text gives an unbiased
+estimate of the loss on bad text, which is held at zero where the estimate
+would fall below it.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from coldtrace.llm.quality_rules import measure_block
 from coldtrace.llm.textarrays import TextBlock, byte_class, text_blocks
 
-# Labelled rows used for fitting, those of the smallest key hashes.  Every row is scored.
+# Rows used for fitting, of good and of unlabelled ones each, chosen by key hash.  Every row is scored.
 FIT_ROWS = 20_000
 THRESHOLD = 0.7
+_GOOD, _UNLABELLED = 1, -1
 _STEPS, _RATE, _DECAY = 600, 0.05, 1e-4
 _CLASSES = np.stack(
     [
@@ -90,32 +93,56 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(model.center, model.scale, weights[:-1], float(weights[-1]))
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The estimated share of good rows among the unlabelled.
+
+    A model that tells the two sets apart ranks good rows alike in both, so the
+    share of unlabelled rows above a score is at least the prior times that of
+    positives.  The bound is tightest where hardly any bad row scores as high;
+    the margin keeps the choice from scores that few rows reach.  Every row is
+    scored by a model fitted on the other half.
+    """
+    of_p, of_u = np.zeros(len(positive)), np.zeros(len(unlabelled))
+    for half in (0, 1):
+        p, u = np.arange(len(positive)) % 2 == half, np.arange(len(unlabelled)) % 2 == half
+        # with the positives' exact share among all rows, the risk is the ordinary logistic loss
+        model = fit_positive_unlabelled(positive[~p], np.concatenate((positive[~p], unlabelled[~u])), (~p).sum() / ((~p).sum() + (~u).sum()))
+        of_p[p], of_u[u] = model.probability(positive[p]), model.probability(unlabelled[u])
+    cuts = np.sort(of_p)
+    above_p, above_u = (1 - np.searchsorted(np.sort(x), cuts) / len(x) for x in (of_p, of_u))
+    margin = sum(np.sqrt(np.log(40) / (2 * len(x))) for x in (of_p, of_u))
+    best = np.argmin((above_u + margin) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 1e-3, 1 - 1e-3))
+
+
 def held_out(key: Column) -> Column:
     """Rows that are never learned from: a quarter of the keys, by checksum; a null key is not held out."""
     return F.coalesce(F.crc32(key.cast("string")) % 4 == 2, F.lit(False))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on at most ``fit_rows`` labelled documents that aren't held out.
+    """Fit on about ``fit_rows`` good and as many unlabelled documents that aren't held out.
 
-    The class prior is the share of good ones among the chosen rows.  Without
-    any good or without any other row, every text gets that share as its score
-    (0.5 without labels).
+    Where every document has a label, all of them count as unlabelled.  With
+    fewer than two good documents every text is scored 0.5.
     """
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key)))
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.max(label).alias("_label"))
-        .orderBy(F.xxhash64("_key"), "_key")
-        .limit(fit_rows)
-    )
+    labelled = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("_label"))
+    keys = docs.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull() & ~held_out(F.col("_key"))).distinct()
+    known = keys.join(labelled, "_key", "left").fillna(_UNLABELLED, "_label")
+    sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
+    if sizes.get(_GOOD, 0) < 2:
+        width = 2 * (6 + len(_CLASSES))
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    if _UNLABELLED in sizes:
+        shares = {kind: fit_rows / sizes[kind] for kind in (_GOOD, _UNLABELLED)}
+    else:
+        shares = dict.fromkeys(sizes, fit_rows / sum(sizes.values()))
+    place = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) / (1 << 30)
+    chosen = known.where(F.coalesce(*[F.when(F.col("_label") == kind, place < share) for kind, share in shares.items()], F.lit(False)))
     texts = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_label", F.col(text).alias("_text"))
     read = F.arrow_udf(lambda t: pa.array(list(_all_features(t)), pa.list_(pa.float64())), "array<double>")
     rows = texts.select("_label", read(F.col("_text")).alias("f")).toArrow()
     features = np.array(rows.column("f").to_pylist(), float).reshape(len(rows), 2 * (6 + len(_CLASSES)))
-    good = rows.column("_label").to_numpy() == 1 if len(rows) else np.zeros(0, bool)
-    if not good.any() or good.all():
-        prior = float(np.clip(good.mean(), 1e-6, 1 - 1e-6)) if len(good) else 0.5
-        width = features.shape[1]
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(prior / (1 - prior))))
-    return fit_positive_unlabelled(features[good], features, float(good.mean()))
+    kinds = rows.column("_label").to_numpy()
+    positive, unlabelled = features[kinds == _GOOD], features[kinds == _UNLABELLED] if _UNLABELLED in sizes else features
+    return fit_positive_unlabelled(positive, unlabelled, class_prior(positive, unlabelled))

@@ -129,6 +129,14 @@ def test_classifier_ranks_held_out_documents(spark, sf01, docs, no_docs):
     assert {r.s for r in docs.select(blank.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_classifier_learns_bad_text_without_bad_labels(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality_classifier.fit_quality(docs, labels.where("quality = 1"))
+    held = docs.join(labels, "doc_id").where(quality_classifier.held_out(F.col("doc_id")))
+    rows = held.select("quality", (model.score(F.col("text")) >= quality_classifier.THRESHOLD).cast("int").alias("predicted")).collect()
+    assert sum(r.predicted == r.quality for r in rows) >= 0.95 * len(rows)
+
+
 def test_pipeline_classifier_removes_bad_text_that_passes_the_rules(spark, sf001):
     import corpus_pipeline
 
