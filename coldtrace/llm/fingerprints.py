@@ -6,7 +6,7 @@ order of paragraphs doesn't matter, and a paragraph is added or taken away by
 adding or subtracting its own vector, without reading the rest of the text.
 
 A vector has two parts.  Eight 64-bit lanes of uniform hash values decide
-equality.  128 16-bit lanes hold +1 or -1 for each word pair (and for the
+equality.  128 32-bit lanes hold +1 or -1 for each word pair (and for the
 paragraph as a whole), so the cosine of two fingerprints estimates how much
 text two documents share.
 """
@@ -25,7 +25,7 @@ from coldtrace.llm.textarrays import NOT_SPACE, TextBlock, hash_spans, mix, text
 
 EQUAL_LANES = 8
 LIKE_LANES = 128
-_WIDTH = EQUAL_LANES * 8 + LIKE_LANES * 2
+_WIDTH = EQUAL_LANES * 8 + LIKE_LANES * 4
 
 
 def _block_vectors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -43,18 +43,18 @@ def _block_vectors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     lanes = owners * LIKE_LANES + (features % np.uint64(LIKE_LANES)).astype(np.int64)
     signs = ((features >> np.uint64(40)) & np.uint64(1)).astype(np.float64) * 2 - 1
     like = np.bincount(lanes, signs, block.rows * LIKE_LANES).astype(np.int64)
-    return equal, like.reshape(block.rows, LIKE_LANES).astype(np.uint16)
+    return equal, like.reshape(block.rows, LIKE_LANES).astype(np.uint32)
 
 
 def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts = [_block_vectors(block) for block in text_blocks(texts)]
     if not parts:
-        return np.zeros((0, EQUAL_LANES), np.uint64), np.zeros((0, LIKE_LANES), np.uint16)
+        return np.zeros((0, EQUAL_LANES), np.uint64), np.zeros((0, LIKE_LANES), np.uint32)
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
 def _to_hex(equal: np.ndarray, like: np.ndarray) -> pa.Array:
-    rows = np.hstack((equal.astype("<u8").view(np.uint8), like.astype("<u2").view(np.uint8))) if len(equal) else []
+    rows = np.hstack((equal.astype("<u8").view(np.uint8), like.astype("<u4").view(np.uint8))) if len(equal) else []
     return pa.array([row.tobytes().hex() for row in rows], pa.string())
 
 
@@ -62,7 +62,7 @@ def _from_hex(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(bytes.fromhex("".join(column.fill_null("00" * _WIDTH).to_pylist())), np.uint8)
     raw = raw.reshape(len(column), _WIDTH)
     split = EQUAL_LANES * 8
-    return raw[:, :split].copy().view("<u8"), raw[:, split:].copy().view("<u2")
+    return raw[:, :split].copy().view("<u8"), raw[:, split:].copy().view("<u4")
 
 
 def _fingerprint(texts: pa.Array) -> pa.Array:
@@ -75,7 +75,7 @@ def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _compare(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     (equal_a, like_a), (equal_b, like_b) = left, right
-    a, b = like_a.view(np.int16).astype(np.float64), like_b.view(np.int16).astype(np.float64)
+    a, b = like_a.view(np.int32).astype(np.float64), like_b.view(np.int32).astype(np.float64)
     norms = np.sqrt((a * a).sum(1) * (b * b).sum(1))
     cosine = np.clip((a * b).sum(1) / np.where(norms == 0, 1, norms), 0, 1)
     return np.where((equal_a == equal_b).all(1), 1.0, cosine)

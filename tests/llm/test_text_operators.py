@@ -86,6 +86,12 @@ def test_fingerprints_add_up_in_any_order(spark):
     assert set(got.nothing) == {"0"}
 
 
+def test_fingerprints_of_one_word_repeated_very_often_are_alike(spark):
+    long, half = (F.expr(f"repeat('w ', {n})") for n in (80_000, 40_000))
+    f = fingerprints
+    assert spark.range(1).select(f.likeness(f.fingerprint(long), f.fingerprint(half)).alias("s")).first().s > 0.99
+
+
 def test_next_text_follows_descending_keys(spark, no_docs):
     rows = [(i * i, f"text {i}") for i in range(57)]
     df = spark.createDataFrame(rows, "k long, t string").repartition(5)
