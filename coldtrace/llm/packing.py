@@ -2,8 +2,8 @@
 
 Documents are tokenized and dealt by hash to index shards of bounded size.  In
 a shard, an inverted index holds each document's BM25 term weights.  A seed
-document queries it with its most telling terms, and its unused neighbours fill
-the seed's window in the order of their scores.  The last one is cut where the
+document queries it with all its terms, and its unused neighbours fill the
+seed's window in the order of their scores.  The last one is cut where the
 window ends, and its rest stays in the index.  So only a shard's last window
 is padded.
 """
@@ -23,8 +23,6 @@ from coldtrace.llm.textarrays import text_blocks
 WINDOW = 4096
 # Bytes of text in an index shard; its tokens and index fit one task's memory.
 SHARD_BYTES = 8_000_000
-# A seed queries the index with this many of its terms, those of the highest weight.
-QUERY_TERMS = 48
 K1, B = 1.2, 0.75
 
 
@@ -40,21 +38,16 @@ class _Index:
         rarity = np.log(1 + (len(docs) - documents + 0.5) / (documents + 0.5))
         weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[owners] / sizes.mean()))
         self.doc_first = np.searchsorted(owners, np.arange(len(docs) + 1))
-        self.doc_terms, self.doc_weights = terms, weights
+        self.doc_terms = terms
         order = np.argsort(terms, kind="stable")
         self.term_first = np.concatenate(([0], np.cumsum(documents)))
         self.owners, self.weights, self.docs = owners[order], weights[order], len(docs)
 
     def scores(self, doc: int) -> np.ndarray:
-        """The BM25 score of every document for the most telling terms of ``doc``."""
-        own = slice(self.doc_first[doc], self.doc_first[doc + 1])
-        terms, weights = self.doc_terms[own], self.doc_weights[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weights, QUERY_TERMS)[:QUERY_TERMS]]
-        begin, size = self.term_first[terms], self.term_first[terms + 1] - self.term_first[terms]
-        upto = np.cumsum(size)
-        places = np.arange(upto[-1]) + np.repeat(begin - upto + size, size)
-        return np.bincount(self.owners[places], self.weights[places], self.docs)
+        """The BM25 score of every document for all terms of ``doc``."""
+        terms = self.doc_terms[self.doc_first[doc] : self.doc_first[doc + 1]]
+        spans = [slice(a, b) for a, b in zip(self.term_first[terms].tolist(), self.term_first[terms + 1].tolist())]
+        return np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.docs)
 
 
 def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:

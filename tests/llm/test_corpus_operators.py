@@ -97,6 +97,14 @@ def test_packed_pieces_hold_every_token_once(docs, no_docs, tokenizers_dir):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_packing_finds_neighbours_by_all_terms_of_a_document():
+    seed = np.concatenate((np.arange(100, 160), np.arange(20)))  # most of its terms are in no other document
+    others = [np.arange(1000 + 30 * i, 1030 + 30 * i) for i in range(6)]
+    docs = [seed, *others, np.arange(20)]
+    first = [doc for doc, _, _, sequence, _ in packing.pack(docs, window=100) if sequence == 0]
+    assert first == [0, 7]
+
+
 def test_archives_return_the_pages_written(spark, tmp_path):
     page = "<p>é\r\n\r\n</p>" * 30
     rows = [(1, "http://a/\n", page), (2, None, page), (3, "http://b", "short"), (4, "http://c", "short"), (5, "u", None), (None, "n", page), (6, "v", "WARC/1.1\r\n" * 40000)]
