@@ -1,7 +1,8 @@
 """Packing documents into fixed token windows with the documents most like them.
 
-Documents are tokenized and dealt by hash to index shards of bounded size.  In
-a shard, an inverted index holds each document's BM25 term weights.  A seed
+Documents are tokenized and dealt to index shards of bounded size, those that
+share telling terms to the same one.  In a shard, an inverted index holds each
+document's BM25 term weights, with term frequencies of all documents.  A seed
 document queries it with all its terms, and its unused neighbours fill the
 seed's window in the order of their scores.  The last one is cut where the
 window ends, and its rest stays in the index.  So only a shard's last window
@@ -18,25 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrace.llm.spans import span_table
+from coldtrace.llm.termgroups import TermStats, deal_by_terms, term_stats
 from coldtrace.llm.textarrays import text_blocks
+from coldtrace.plans.workspace import new_work_dir
 
 WINDOW = 4096
-# Bytes of text in an index shard; its tokens and index fit one task's memory.
+# Bytes of text in an index shard, of which a fifth is left free for uneven ones; its tokens and index fit one task's memory.
 SHARD_BYTES = 8_000_000
-K1, B = 1.2, 0.75
 
 
 class _Index:
     """BM25 weights of a shard's documents, by term."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], stats: TermStats):
         sizes = np.array([len(d) for d in docs], np.int64)
         pairs = np.repeat(np.arange(len(docs)), sizes) * (1 << 32) + np.concatenate(docs).astype(np.int64)
         pairs, counts = np.unique(pairs, return_counts=True)
         owners, terms = pairs >> 32, pairs & 0xFFFFFFFF
+        weights = stats.weights(terms, counts, sizes[owners])
         _, terms, documents = np.unique(terms, return_inverse=True, return_counts=True)
-        rarity = np.log(1 + (len(docs) - documents + 0.5) / (documents + 0.5))
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[owners] / sizes.mean()))
         self.doc_first = np.searchsorted(owners, np.arange(len(docs) + 1))
         self.doc_terms = terms
         order = np.argsort(terms, kind="stable")
@@ -50,7 +51,7 @@ class _Index:
         return np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.docs)
 
 
-def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+def pack(docs: list[np.ndarray], stats: TermStats, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold each token once; all windows but the last are full."""
     pieces, sequence = [], 0
     sizes = np.array([len(d) for d in docs], np.int64)
@@ -59,7 +60,7 @@ def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, i
         for start in range(0, int(used[doc]), window):
             pieces.append((int(doc), start, window, sequence, 0))
             sequence += 1
-    index = _Index(docs)
+    index = _Index(docs, stats)
     for seed in np.argsort(used - sizes, kind="stable"):
         filled = 0
         ranked = None
@@ -93,18 +94,18 @@ def _tokenize(tokenizer: str, end_id: int):
                 raw = ids.astype("<i4").tobytes()
                 rows = [raw[4 * a : 4 * b] + end for a, b in zip(first[:-1], first[1:])]
                 own = batch.slice(block.first_row, block.rows)
-                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(rows, pa.binary())], ["id", "shard", "ids"])
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(rows, pa.binary())], ["id", "tie", "ids"])
 
     return run
 
 
-def _pack_shards(window: int):
+def _pack_shards(stats: TermStats, window: int):
     """Pack the sorted rows (id, shard, ids) of each shard."""
 
     def finish(shard: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(parts).combine_chunks()
         docs = [np.frombuffer(ids, "<i4") for ids in rows.column(2).to_pylist()]
-        pieces = pack(docs, window)
+        pieces = pack(docs, stats, window)
         doc, start, length, sequence, offset = (np.array(column, np.int64) for column in zip(*pieces))
         columns = [
             rows.column(0).combine_chunks().take(pa.array(doc)),
@@ -150,11 +151,14 @@ def pack_documents(
     """
     kind = docs.schema[key].dataType.simpleString()
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 16)).first()[0] or 0
-    shard = F.pmod(F.xxhash64(key, text), F.lit(-(-int(total) // shard_bytes) or 1)).cast("int")
-    tokens = docs.select(F.col(key).alias("id"), shard.alias("shard"), F.col(text).alias("text")).mapInArrow(
-        _tokenize(tokenizer, end_id), f"id {kind}, shard int, ids binary"
-    )
-    packed = tokens.repartition("shard").sortWithinPartitions("shard").mapInArrow(
-        _pack_shards(window), f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    folder = new_work_dir(docs.sparkSession, "packing")
+    docs.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("tie"), F.col(text).alias("text")).mapInArrow(
+        _tokenize(tokenizer, end_id), f"id {kind}, tie long, ids binary"
+    ).write.parquet(folder)
+    tokens = docs.sparkSession.read.parquet(folder)
+    stats = term_stats(tokens)
+    dealt = deal_by_terms(tokens, stats, -(-5 * int(total) // (4 * shard_bytes)) or 1)
+    packed = dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(
+        _pack_shards(stats, window), f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
     return packed.withColumnRenamed("id", key)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coldtrace.llm import components, neardup, packing, quality_classifier, sharding, warc
+from coldtrace.llm import components, neardup, packing, quality_classifier, sharding, termgroups, warc
 
 
 def _shingles(text: str | None) -> frozenset:
@@ -101,10 +101,25 @@ def test_packing_finds_neighbours_by_all_terms_of_a_document():
     seed = np.concatenate((np.arange(100, 160), np.arange(20)))  # most of its terms are in no other document
     others = [np.arange(1000 + 30 * i, 1030 + 30 * i) for i in range(6)]
     docs = [seed, *others, np.arange(20)]
-    first = [doc for doc, _, _, sequence, _ in packing.pack(docs, window=100) if sequence == 0]
+    stats = termgroups.TermStats(np.bincount(np.concatenate(docs)), len(docs), 35)
+    first = [doc for doc, _, _, sequence, _ in packing.pack(docs, stats, window=100) if sequence == 0]
     assert first == [0, 7]
 
 
+def test_packing_puts_documents_on_one_subject_together(spark, tokenizers_dir):
+    rng = random.Random(11)
+    subjects = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)] for _ in range(8)]
+    rows = [(i, " ".join(rng.choices(subjects[i % 8], k=60))) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    packed = packing.pack_documents(df, os.path.join(tokenizers_dir, "word_bpe_49k.json"), window=1024, shard_bytes=25_000).collect()
+    sequences = defaultdict(list)
+    for r in packed:
+        sequences[r.sequence_id].append(r.doc_id % 8)
+    assert len({k >> 32 for k in sequences}) > 4
+    same = sum(max(Counter(s).values()) for s in sequences.values())
+    assert same > 0.8 * len(packed)
+
+
 def test_archives_return_the_pages_written(spark, tmp_path):
     page = "<p>é\r\n\r\n</p>" * 30
     rows = [(1, "http://a/\n", page), (2, None, page), (3, "http://b", "short"), (4, "http://c", "short"), (5, "u", None), (None, "n", page), (6, "v", "WARC/1.1\r\n" * 40000)]
