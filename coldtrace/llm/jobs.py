@@ -8,10 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import fingerprints, licenses, neardup, packing, pieces, quality_classifier, quality_rules, sharding, token_counts, warc
+from coldtrace.llm import (
+    fingerprints,
+    licenses,
+    neardup,
+    packing,
+    phrases,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    sharding,
+    token_counts,
+    warc,
+)
 from coldtrace.plans.workspace import new_work_dir
 
 SHARDS = 40
@@ -101,3 +114,30 @@ def document_quality_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     model = quality_classifier.fit_quality(docs, _table(spark, raw_dir, "labels"))
     scored = docs.select("doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality_classifier.THRESHOLD).cast("int"))
+
+
+def document_secrets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Find passwords, access keys and tokens in every document, as counts, a digest and spans.
+
+    The counts and the digest cover the base rules, ``spans`` all of them.
+    """
+    found = _table(spark, raw_dir, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+
+    def of_kinds(*chosen: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*chosen))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def language_phrases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return phrases.collocations(_table(spark, raw_dir, "documents"))
