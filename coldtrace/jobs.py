@@ -349,6 +349,38 @@ def leg_reading_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.leg_reading_gaps(lay.leg_metadata, lay.deduped)
 
 
+def leg_reading_gaps_by_logger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected and received readings per leg and logger, for legs that switch loggers."""
+    from coldtrace.operators import coverage
+
+    lay = Layers(spark, raw_dir)
+    return coverage.leg_reading_gaps_by_logger(lay.leg_metadata, lay.deduped)
+
+
+def excursion_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every unbroken stay outside the safe range, leg by leg."""
+    from coldtrace.operators import episodes
+
+    lay = Layers(spark, raw_dir).materialize_readings()
+    intervals = star.reading_intervals(lay.flagged, lay.leg_metadata, lay.dim_product, "reading_ts")
+    return episodes.excursion_episodes(star.range_deviation(intervals))
+
+
+def safer_carrier_alternative(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which carrier is safer on the same route, and what switching to it emits."""
+    from coldtrace.operators import reports
+
+    lay = Layers(spark, raw_dir)
+    return reports.safer_carrier_alternative(lay.leg_conditions, lay.dim_carrier)
+
+
+def daily_new_risk_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every arrival day, the legs that became at risk with it."""
+    from coldtrace.plans import risk_history
+
+    return risk_history.daily_new_risk_flags(Layers(spark, raw_dir))
+
+
 # --------------------------------------------------------------------------- writers
 
 def export_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -397,3 +429,11 @@ def daily_run_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     return run_summary.daily_run_summary(spark, Layers(spark, raw_dir).materialize_readings(),
                                          new_work_dir(spark, "daily_run"))
+
+
+def quarantine_and_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Set aside raw rows that break a rule, then build and check the star schema from the rest."""
+    from coldtrace.plans import quarantine
+    from coldtrace.plans.workspace import new_work_dir
+
+    return quarantine.quarantine_and_build(spark, Layers(spark, raw_dir).raw, new_work_dir(spark, "quarantine"))

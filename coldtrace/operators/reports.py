@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coldtrace.functions.ratios import ratio, risk_counts
 from coldtrace.functions.timecols import utc_date, whole_minutes_between
 from coldtrace.operators.sizing import DIMENSION_ROWS, broadcast_if_small
+from coldtrace.operators.star import UNKNOWN
 
 SUM_DECIMAL = "decimal(38,10)"
 RISK_SWEEP_MINUTES = (0, 15, 30, 45, 60, 90, 120, 180, 240)
@@ -62,6 +63,32 @@ def risk_by_route_carrier(fact: DataFrame) -> DataFrame:
              "unscoreable_legs", "risk_rate", "risk_rank")
 
 
+def safer_carrier_alternative(fact: DataFrame, dim_carriers: DataFrame) -> DataFrame:
+    """For each route and carrier, the carrier of the lowest risk rate on the route, if lower than its own.
+
+    Ties go to the lower emissions factor, then the lower id.  Switching costs
+    ``extra_emissions_kg`` over all the row's legs, negative when the safer carrier
+    is also cleaner.  Legs without a known route are left out.  Legs are first added
+    up per route and carrier, so the comparison sees one row for each pair.
+    """
+    carriers = broadcast_if_small(dim_carriers.select("carrier_id", F.col("emissions_factor_kg_co2_per_km").alias("_factor")), DIMENSION_ROWS)
+    pairs = fact.where(F.col("route_id") != UNKNOWN).groupBy("route_id", "carrier_id").agg(
+        *risk_counts(), exact_sum("planned_distance_km").alias("_km")
+    ).withColumn("risk_rate", _risk_rate()).join(carriers, "carrier_id", "left")
+    safest_first = Window.partitionBy("route_id").orderBy(
+        F.asc_nulls_last("risk_rate"), F.asc_nulls_last("_factor"), "carrier_id"
+    ).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    safest = F.first(F.struct("carrier_id", "scoreable_legs", "risk_rate", "_factor")).over(safest_first)
+    found = pairs.withColumn("_best", safest).withColumn("_safer", F.when(F.col("_best.risk_rate") < F.col("risk_rate"), F.col("_best")))
+    return _bigint_counts(found.select(
+        "route_id", "carrier_id", "scoreable_legs", "risk_rate",
+        F.col("_safer.carrier_id").alias("safer_carrier_id"),
+        F.col("_safer.scoreable_legs").cast("bigint").alias("safer_scoreable_legs"),
+        F.col("_safer.risk_rate").alias("safer_risk_rate"),
+        (F.col("_km") * (F.col("_safer._factor") - F.col("_factor"))).alias("extra_emissions_kg"),
+    ))
+
+
 def exposure_by_product(fact: DataFrame, dim_products: DataFrame, approximate: bool = False,
                         accuracy: int = 10_000) -> DataFrame:
     """Mean, median, 90th percentile and maximum of minutes out of range per product.

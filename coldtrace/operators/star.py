@@ -135,18 +135,19 @@ def _minutes_to_next(ts: str = "reading_ts", end: str = "leg_end_ts") -> F.Colum
 # --------------------------------------------------------------------------- per-reading steps
 
 def reading_intervals(flagged_readings: DataFrame, leg_metadata: DataFrame,
-                      dim_products: DataFrame) -> DataFrame:
+                      dim_products: DataFrame, *keep: str) -> DataFrame:
     """Each reading with its leg's safe range and whole minutes to the next reading or leg end.
 
     Intervals run over all readings of the leg, every logger and drift
     state, ordered by time then id; the last one runs to the leg end and may
     be negative.  Readings of legs outside ``leg_metadata`` are dropped.
+    ``keep`` names further columns of the readings to return.
     """
     legs = _leg_bounds(leg_metadata, dim_products)
     return flagged_readings.join(legs.hint("merge"), "leg_id").select(
         "reading_id", "leg_id", "temperature_value_c", "is_drift_flagged",
         "safe_temp_min_c", "safe_temp_max_c",
-        _minutes_to_next().alias("minutes_until_next_reading_or_leg_end"),
+        _minutes_to_next().alias("minutes_until_next_reading_or_leg_end"), *keep,
     )
 
 

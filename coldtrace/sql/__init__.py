@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 ``models.sql`` defines every staged, cleaned and star model as a named
-common table expression over the raw tables; each other ``<name>.sql``
-holds the final SELECT of one query.  ``reference_sql(name)`` joins the two
+common table expression over the raw tables; ``accepted_rows.sql`` puts filtered
+tables in the place of these; each other ``<name>.sql`` holds the final SELECT of
+one query.  ``reference_sql(name)`` joins the two
 into one runnable statement.  These serve as an independent statement of
 the results for tests; the jobs themselves never run them.
 """
@@ -21,6 +22,10 @@ MODEL_QUERIES = (
 )
 
 
+# Queries whose models read only the raw rows that break no rule.
+ACCEPTED_ROWS_ONLY = ("quarantine_and_build",)
+
+
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
@@ -29,7 +34,7 @@ def query_names() -> list[str]:
     """Every query that has reference SQL."""
     files = [
         p.name[:-4] for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "models.sql"
+        if p.name.endswith(".sql") and p.name not in ("models.sql", "accepted_rows.sql")
     ]
     return sorted(set(MODEL_QUERIES) | set(files))
 
@@ -37,4 +42,7 @@ def query_names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     body = f"SELECT * FROM {name}" if name in MODEL_QUERIES else _read(name)
-    return _read("models") + "\n" + body
+    models = _read("models")
+    if name in ACCEPTED_ROWS_ONLY:
+        models = models.replace("\nWITH\n", f"\nWITH\n{_read('accepted_rows')}", 1)
+    return models + "\n" + body
