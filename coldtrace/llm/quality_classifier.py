@@ -123,14 +123,18 @@ def held_out(key: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on about ``fit_rows`` good and as many unlabelled documents that aren't held out.
 
-    Where every document has a label, all of them count as unlabelled.  With
-    fewer than two good documents every text is scored 0.5.
+    Where every document has a label, all of them count as unlabelled.  Fewer than
+    two good documents to learn from raise ValueError, as every verdict would be a
+    guess; only where there are no documents at all is a model returned, which
+    scores any text 0.5.
     """
     labelled = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("_label"))
     keys = docs.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull() & ~held_out(F.col("_key"))).distinct()
     known = keys.join(labelled, "_key", "left").fillna(_UNLABELLED, "_label")
     sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    if sizes.get(_GOOD, 0) < 2:
+    if sizes and sizes.get(_GOOD, 0) < 2:
+        raise ValueError(f"{sizes.get(_GOOD, 0)} of the documents to learn from are labelled good; two or more are needed")
+    if not sizes:
         width = 2 * (6 + len(_CLASSES))
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
     if _UNLABELLED in sizes:

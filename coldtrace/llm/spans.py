@@ -23,6 +23,11 @@ TABLE_SPANS, TABLE_TOKENS = 2_000_000, 12_000_000
 _NOT_FIRST = np.uint64(0x5851F42D4C957F2D)
 
 
+def _is_space(char: str) -> bool:
+    """White space, or the sign that sentencepiece writes for a space."""
+    return char.isspace() or char == "\u2581"
+
+
 class Library:
     """A tokenizer file read by its own library, and how it treats white space.
 
@@ -66,7 +71,7 @@ class SpanTable:
 
     def _learn(self, keys: np.ndarray, spans: list[str], leads: np.ndarray) -> None:
         """Add spans in key order; size -1 marks those that only a whole text shows how to tokenize."""
-        edge = np.array([self.library.spaces_count and (span[0].isspace() or span[-1].isspace()) for span in spans], bool)
+        edge = np.array([self.library.spaces_count and (_is_space(span[0]) or _is_space(span[-1])) for span in spans], bool)
         ranks = self.library.ranks
         fast = np.array([ranks is not None and bool(lead) and ranks.fits(span) for span, lead in zip(spans, leads)], bool)
         sizes, tokens = np.zeros(len(spans), np.int64), []

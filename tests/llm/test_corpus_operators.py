@@ -152,6 +152,22 @@ def test_classifier_ranks_held_out_documents(spark, sf01, docs, no_docs):
     assert {r.s for r in docs.select(blank.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_too_few_good_labels_are_an_error(spark, docs):
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (None, 1)], "doc_id long, quality int")
+    for known in (labels, labels.limit(0)):
+        with pytest.raises(ValueError, match="labelled good"):
+            quality_classifier.fit_quality(docs, known)
+
+
+def test_pipeline_keeps_one_of_identical_rows(spark):
+    import corpus_pipeline
+
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, "another text"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d e f"), (3, "another text"), (None, "no id"), (None, "no id")]
+
+
 def test_classifier_learns_bad_text_without_bad_labels(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     model = quality_classifier.fit_quality(docs, labels.where("quality = 1"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -129,3 +130,14 @@ def test_pieces_equal_the_library_and_restore_the_text(docs, tokenizers_dir):
     for r in coded.withColumn("back", pieces.decode(F.col("ids"), path)).collect():
         assert r.ids == library.encode(r.text or "")
         assert r.back == (r.text or "")
+
+
+def test_pieces_of_texts_that_hold_the_sign_for_a_space(spark, tokenizers_dir):
+    import sentencepiece
+
+    path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(["▁", " ", "the", "a", "  ", "é", "\n"], k=rng.randint(1, 9))) for _ in range(500)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", pieces.encode(F.col("text"), path).alias("ids")).collect()
+    assert [r.ids for r in rows] == [library.encode(r.text) for r in rows]
