@@ -36,9 +36,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, raw_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, raw_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id.  Documents without an id stay."""
+    """One document of each group of near duplicates: that with the smallest id.
+
+    Documents without an id stay.  Of identical rows, as a repeated delivery leaves
+    them, one stays.
+    """
     gone = neardup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone, "doc_id", "left_anti").select(docs.columns)
+    again = kept.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id").checkpoint()
+    if again.isEmpty():
+        return kept
+    # only documents whose id occurs again are compared as whole rows
+    once = kept.join(again, "doc_id", "left_anti")
+    return once.unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates()).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, raw_dir: str) -> DataFrame:
