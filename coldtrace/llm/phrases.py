@@ -5,15 +5,16 @@ phrases one word shorter inside it are, so each pass over the texts counts just
 those.  Which shorter ones are frequent is told by a bitmap of fixed size: a clash
 in it costs a needless count, never a phrase.
 
-In a task, phrases are counted in a shallow trie of words with hash tables below.
-A table that grows large bursts into one for each next word, and when the task's
-share of memory is full, the largest subtrees leave it whole, as sorted runs.  The
+In a task, phrases are counted in hash tables below a shallow trie of word ids.  A
+table that grows large bursts into one for each next byte of the ids, and when the
+task's share of memory is full, the largest subtrees leave it whole, as sorted runs.  The
 runs are merged by the phrases' first two words.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,45 +40,51 @@ _PLACES = np.array([pow(0xD1342543DE82EF95, k + 1, 1 << 64) | 1 for k in range(1
 
 
 class PhraseTrie:
-    """Counts phrases given as keys of 8 bytes a word."""
+    """Counts phrases given as rows of word keys, in hash tables under a trie over the keys' bytes."""
 
     def __init__(self, words: int, room: int = TRIE_PHRASES, table: int = TABLE_PHRASES):
-        self.words, self.room, self.table = words, room, table
-        self.tables: dict[bytes, dict[bytes, int]] = {}
-        self.burst: set[bytes] = set()
+        self.width, self.room, self.table = _KEY * words, room, table
+        self.tables: dict[bytes, Counter[bytes]] = {b"": Counter()}
         self.size = 0
 
-    def add(self, phrases: list[bytes]) -> None:
-        tables, burst = self.tables, self.burst
-        for phrase in phrases:
-            head = phrase[:_KEY]
-            while head in burst:
-                head = phrase[: len(head) + _KEY]
-            table = tables.get(head)
-            if table is None:
-                table = tables[head] = {}
-            if phrase in table:
-                table[phrase] += 1
-            else:
-                table[phrase] = 1
-                self.size += 1
-                if len(table) > self.table and len(head) < _KEY * (self.words - 1):
-                    self._burst(head)
+    def add(self, phrases: np.ndarray, head: bytes = b"") -> None:
+        """Count rows of big-endian keys, all of which begin with ``head``."""
+        if (table := self.tables.get(head)) is None:
+            following = phrases.view(np.uint8)[:, len(head)]
+            order = np.argsort(following, kind="stable")
+            values, first = np.unique(following[order], return_index=True)
+            for value, rows in zip(values.tolist(), np.split(order, first[1:])):
+                self.add(phrases[rows], head + bytes([value]))
+            return
+        self.size -= len(table)
+        table.update(phrases.view(f"V{self.width}").ravel().tolist())
+        self.size += len(table)
+        if len(table) > self.table and len(head) < self.width - 1:
+            self._burst(head)
 
     def _burst(self, head: bytes) -> None:
-        """Split the table below ``head`` by the phrases' next word."""
-        self.burst.add(head)
-        for phrase, count in self.tables.pop(head).items():
-            self.tables.setdefault(phrase[: len(head) + _KEY], {})[phrase] = count
-
-    def spill(self, keep: int) -> Iterator[tuple[list[bytes], list[int]]]:
-        """Remove the largest subtrees until at most ``keep`` phrases are left; each is a run sorted by phrase."""
+        """Split the table below ``head`` by the next byte of its phrases."""
+        table, depth = self.tables.pop(head), len(head) + 1
+        for value in range(256):
+            self.tables[head + bytes([value])] = Counter()
+        for phrase, count in table.items():
+            self.tables[phrase[:depth]][phrase] = count
+
+    def spill(self, keep: int) -> tuple[list[bytes], list[int]]:
+        """Remove the largest subtrees until at most ``keep`` phrases are left, and return them as one sorted run."""
+        heads = []
         for head in sorted(self.tables, key=lambda h: len(self.tables[h]), reverse=True):
             if self.size <= keep:
                 break
-            phrases, counts = zip(*sorted(self.tables.pop(head).items()))
-            self.size -= len(phrases)
-            yield phrases, counts
+            heads.append(head)
+            self.size -= len(self.tables[head])
+        phrases, counts = [], []
+        for head in sorted(heads):
+            table, self.tables[head] = self.tables[head], Counter()
+            own = sorted(table)
+            phrases += own
+            counts += map(table.__getitem__, own)
+        return phrases, counts
 
 
 class _Words:
@@ -112,21 +119,36 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[keys[i : i + _KEY] for i in range(0, len(keys), _KEY)], *zip(*known.values())]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.string(), pa.string(), pa.int64()))], ["phrase", "lang", "word", "n"])
 
-    for batch in batches:
-        names = batch.column(0)
-        for first_row, block, own in _worded(batch):
-            keys, example, counts = np.unique(own.keys, return_index=True, return_counts=True)
-            owners = np.searchsorted(own.words.row_words, example, "right") - 1 + first_row
-            raw = block.data.tobytes()
-            for key, at, row, count in zip(keys.tolist(), example.tolist(), owners.tolist(), counts.tolist()):
+    def learn(blocks: list[tuple]) -> None:
+        """Count the words of some blocks, given with the languages of their rows; each distinct word is looked at once."""
+        first = np.cumsum([0, *(len(own.keys) for _, _, own in blocks)])
+        keys, example, counts = np.unique(np.concatenate([own.keys for _, _, own in blocks]), return_index=True, return_counts=True)
+        in_order = np.argsort(example)
+        keys, example, counts = keys[in_order], example[in_order], counts[in_order]
+        edges = np.searchsorted(example, first)
+        for (languages, block, own), begin, low, high in zip(blocks, first, edges, edges[1:]):
+            places, names, raw = example[low:high] - begin, languages.to_pylist(), block.data.tobytes()
+            rows = np.searchsorted(own.words.row_words, places, "right") - 1
+            spans = zip(own.words.starts[places].tolist(), own.words.ends[places].tolist(), rows.tolist())
+            for key, count, (start, end, row) in zip(keys[low:high].tolist(), counts[low:high].tolist(), spans):
                 if key in known:
                     known[key][2] += count
                 else:
-                    word = raw[own.words.starts[at] : own.words.ends[at]].lower().decode("utf-8", "replace")
-                    known[key] = [names[row].as_py(), word, count]
-            if len(known) > TRIE_PHRASES:
-                yield rows()
-                known.clear()
+                    known[key] = [names[row], raw[start:end].lower().decode("utf-8", "replace"), count]
+
+    waiting, size = [], 0
+    for batch in batches:
+        for first_row, block, own in _worded(batch):
+            waiting.append((batch.column(0).slice(first_row, block.rows), block, own))
+            size += len(own.keys)
+            if size > TRIE_PHRASES:
+                learn(waiting)
+                waiting, size = [], 0
+                if len(known) > TRIE_PHRASES:
+                    yield rows()
+                    known.clear()
+    if size:
+        learn(waiting)
     if known:
         yield rows()
 
@@ -139,8 +161,8 @@ def _slots(columns: list[np.ndarray]) -> np.ndarray:
 def _count_phrases(size: int, bitmap: np.ndarray):
     """Count phrases of ``size`` words whose parts one word shorter are in ``bitmap``."""
 
-    def row_batch(run: tuple) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(run[0], pa.binary()), pa.array(run[1], pa.int64())], ["phrase", "n"])
+    def row_batch(phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())], ["phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie(size)
@@ -153,10 +175,10 @@ def _count_phrases(size: int, bitmap: np.ndarray):
                 frequent = (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 chosen = frequent[:-1] & frequent[1:] & (own.pieces[:places] == own.pieces[size - 1 :])
                 windows = np.lib.stride_tricks.sliding_window_view(own.keys.astype(">u8"), size)[chosen]
-                trie.add(np.ascontiguousarray(windows).view(f"V{_KEY * size}").ravel().tolist())
+                trie.add(np.ascontiguousarray(windows))
                 if trie.size > trie.room:
-                    yield from map(row_batch, trie.spill(trie.room // 2))
-        yield from map(row_batch, trie.spill(0))
+                    yield row_batch(*trie.spill(trie.room // 2))
+        yield row_batch(*trie.spill(0))
 
     return run
 

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from coldtrace.llm.phrases import PhraseTrie, collocations
 
 
@@ -47,15 +49,15 @@ def test_phrases_equal_a_plain_count(spark):
 
 
 def test_bursting_and_spilling_lose_no_count():
-    rng = random.Random(4)
-    phrases = [b"".join(rng.choice([b"a", b"b", b"c"]) * 8 for _ in range(3)) for _ in range(2000)]
+    rng = np.random.default_rng(4)
+    phrases = rng.integers(1, 4, (2000, 3)).astype(">u8")
+    phrases[:1000, 0] += np.uint64(1 << 60)
     trie, total = PhraseTrie(3, room=10, table=2), Counter()
     for begin in range(0, len(phrases), 100):
         trie.add(phrases[begin : begin + 100])
-        for run, counts in trie.spill(5):
-            assert list(run) == sorted(run)
-            total.update(dict(zip(run, counts)))
-        assert trie.size <= 5
-    for run, counts in trie.spill(0):
+        keep = begin // 100 % 3 * 5
+        run, counts = trie.spill(keep)
+        assert run == sorted(run) and trie.size <= keep
         total.update(dict(zip(run, counts)))
-    assert total == Counter(phrases) and trie.burst
+    total.update(dict(zip(*trie.spill(0))))
+    assert total == Counter(row.tobytes() for row in phrases) and len(trie.tables) > 256
