@@ -8,7 +8,7 @@ earlier job is noticed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Row bound for dimension-like sides (products, carriers, routes, calendar).
@@ -17,6 +17,8 @@ DIMENSION_ROWS = 1_000_000
 DEVICE_ROWS = 2_000_000
 # Byte bound of any broadcast side, as the values' own sizes.
 BROADCAST_BYTES = 200_000_000
+# Files up to this size in all are read by one task, which then needs no shuffle.
+ONE_TASK_BYTES = 32_000_000
 
 
 def is_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -30,3 +32,18 @@ def is_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) ->
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def few_bytes(*frames: DataFrame, max_bytes: int = ONE_TASK_BYTES) -> bool:
+    """True when the planner expects ``frames`` (scans of tables, unions of these) to read little in all; runs no job."""
+    plans = (df._jdf.queryExecution().optimizedPlan() for df in frames)
+    return sum(plan.stats().sizeInBytes() for plan in plans) <= max_bytes
+
+
+def bring_together(df: DataFrame, few: bool, *keys: str | Column) -> DataFrame:
+    """``df`` with equal keys in one partition: in a single one when there are ``few`` rows, else by a shuffle.
+
+    What follows then needs no exchange of its own, so a small batch costs one job
+    a step instead of one for each shuffle.
+    """
+    return df.coalesce(1) if few else df.repartition(*keys)
