@@ -26,10 +26,12 @@ from coldtrace.plans.workspace import new_work_dir
 WINDOW = 4096
 # Bytes of text in an index shard, of which a fifth is left free for uneven ones; its tokens and index fit one task's memory.
 SHARD_BYTES = 8_000_000
+# Neighbours that are ranked at first; most windows are full before they run out.
+FEW_NEIGHBOURS = 16
 
 
 class _Index:
-    """BM25 weights of a shard's documents, by term."""
+    """BM25 weights of a shard's documents: lists by term, and a table of the terms that a quarter of them hold."""
 
     def __init__(self, docs: list[np.ndarray], stats: TermStats):
         sizes = np.array([len(d) for d in docs], np.int64)
@@ -40,15 +42,38 @@ class _Index:
         _, terms, documents = np.unique(terms, return_inverse=True, return_counts=True)
         self.doc_first = np.searchsorted(owners, np.arange(len(docs) + 1))
         self.doc_terms = terms
+        common = 4 * documents >= len(docs)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.table = np.zeros((int(common.sum()), len(docs)), np.float32)
+        rows = self.row[terms]
+        self.table[rows[rows >= 0], owners[rows >= 0]] = weights[rows >= 0]
         order = np.argsort(terms, kind="stable")
-        self.term_first = np.concatenate(([0], np.cumsum(documents)))
+        order = order[rows[order] < 0]
+        self.term_first = np.concatenate(([0], np.cumsum(np.where(common, 0, documents))))
         self.owners, self.weights, self.docs = owners[order], weights[order], len(docs)
 
     def scores(self, doc: int) -> np.ndarray:
         """The BM25 score of every document for all terms of ``doc``."""
         terms = self.doc_terms[self.doc_first[doc] : self.doc_first[doc + 1]]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.table), np.float32)
+        asked[rows[rows >= 0]] = 1
+        terms = terms[rows < 0]
         spans = [slice(a, b) for a, b in zip(self.term_first[terms].tolist(), self.term_first[terms + 1].tolist())]
-        return np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.docs)
+        # single precision, so that equal documents stay equal whatever the order of the sums
+        scores = (asked @ self.table).astype(np.float64)
+        if spans:
+            scores += np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.docs)
+        return scores.astype(np.float32)
+
+
+def _best_first(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """Places of the ``wanted`` highest scores and of all that tie with the last of them, the highest first."""
+    if wanted < len(scores):
+        least = np.partition(scores, len(scores) - wanted)[len(scores) - wanted]
+        chosen = np.flatnonzero(scores >= least)
+        return chosen[np.argsort(-scores[chosen], kind="stable")]
+    return np.argsort(-scores, kind="stable")
 
 
 def pack(docs: list[np.ndarray], stats: TermStats, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
@@ -63,7 +88,7 @@ def pack(docs: list[np.ndarray], stats: TermStats, window: int = WINDOW) -> list
     index = _Index(docs, stats)
     for seed in np.argsort(used - sizes, kind="stable"):
         filled = 0
-        ranked = None
+        ranked, neighbours = None, FEW_NEIGHBOURS
         while used[seed] < sizes[seed] or filled:
             if ranked is None:
                 ranked, at = np.array([seed]), 0
@@ -71,8 +96,8 @@ def pack(docs: list[np.ndarray], stats: TermStats, window: int = WINDOW) -> list
                 open_docs = np.flatnonzero(used < sizes)
                 if not len(open_docs):
                     break
-                scores = index.scores(seed)[open_docs]
-                ranked, at = open_docs[np.argsort(-scores, kind="stable")], 0
+                ranked, at = open_docs[_best_first(index.scores(seed)[open_docs], neighbours)], 0
+                neighbours *= 16
             doc = int(ranked[at])
             at += 1
             length = int(min(sizes[doc] - used[doc], window - filled))
