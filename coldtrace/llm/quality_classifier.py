@@ -123,7 +123,7 @@ def held_out(key: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on about ``fit_rows`` good and as many unlabelled documents that aren't held out.
 
-    Where every document has a label, all of them count as unlabelled.  Fewer than
+    Where at most one document has no label, the labelled ones count as unlabelled.  Fewer than
     two good documents to learn from raise ValueError, as every verdict would be a
     guess; only where there are no documents at all is a model returned, which
     scores any text 0.5.
@@ -137,6 +137,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     if not sizes:
         width = 2 * (6 + len(_CLASSES))
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    if sizes.get(_UNLABELLED, 0) < 2:
+        sizes.pop(_UNLABELLED, None)
     if _UNLABELLED in sizes:
         shares = {kind: fit_rows / sizes[kind] for kind in (_GOOD, _UNLABELLED)}
     else:
