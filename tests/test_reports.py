@@ -12,7 +12,7 @@ from coldtrace.functions.timecols import utc_date
 from coldtrace.layers import Layers
 from coldtrace.operators import reports
 from coldtrace.plans import run_summary
-from tests.builders import leg, reading, shipment, write_raw
+from tests.builders import at, event, leg, reading, shipment, write_raw
 
 
 def test_daily_run_summary_equals_two_full_builds(spark, tmp_path, sf01):
@@ -161,3 +161,31 @@ def test_late_delivery_counts_readings_received_after_it(spark, tmp_path):
                   sensor_readings=reads, shipment_events=evs)
     rows = jobs.late_delivery_events(spark, d).collect()
     assert [(r.event_id, r.readings_after) for r in rows] == [("e1", 1)]
+
+
+def test_quality_summary_of_hand_worked_rows(spark, tmp_path):
+    # made-up rows, each problem a known number of times; D9 reads 4 degrees above the middle of the range on three legs
+    legs = [leg("L1", end=60), leg("L1", end=60), *(leg(f"L{i}", seq=i, device="D9", end=30) for i in (2, 3, 4)), leg("L5", "S2", end=-20)]
+    readings = [reading("r1"), reading("r1"), reading("r2", t_seconds=40), reading("r3", t_seconds=900), reading("r4", "none")]
+    readings += [reading(f"d{i}{t}", f"L{i}", "D9", 900 * t, 9.0) for i in (2, 3, 4) for t in (0, 1)]
+    shipments = [shipment(), shipment("S2", product=None), shipment("S2", product=None), shipment("S3", product=None, route=None)]
+    events = [event("e1"), event("e2", kind="delivered", ingest_delay=-600), event("e3", kind="delivered", ingest_delay=-60),
+              event("e4", "S2", kind="delivered"), event("e5", "S3", kind="Delivered", ingest_delay=-60)]
+    raw = write_raw(spark, str(tmp_path), shipments=shipments, shipment_legs=legs, sensor_readings=readings, shipment_events=events)
+    assert {r.metric: r.value for r in jobs.quality_summary(spark, raw).collect()} == {
+        "products": 2, "carriers": 2, "routes": 1, "shipments": 4, "shipment_legs": 6, "sensor_readings": 11, "shipment_events": 5,
+        "shipments_missing_product_ref": 2, "shipments_missing_route_ref": 1, "shipments_with_out_of_sequence_delivery": 1,
+        # r2 follows r1 by 40 seconds; L1 has 2 of 5 readings, the legs of D9 have 2 of 3 each
+        "duplicate_readings": 1, "readings_dropped": 6, "readings_from_drifted_devices": 6,
+    }
+
+
+def test_status_and_gaps_of_hand_worked_rows(spark, tmp_path):
+    events = [event("e2", kind="delivered", t_seconds=900), event("e1"), event("e3", kind="delivered", t_seconds=300),
+              event("e5", "S2", kind="Delivered", t_seconds=60), event("e4", "S2", t_seconds=60)]
+    readings = [reading("r1"), reading("r2", device="D2", t_seconds=1000), reading("r3", t_seconds=2860)]
+    legs = [leg(end=60), leg("L2", end=14), leg("L3", "no shipment")]
+    raw = write_raw(spark, str(tmp_path), shipments=[shipment()], shipment_legs=legs, sensor_readings=readings, shipment_events=events)
+    assert sorted(map(tuple, jobs.shipment_status(spark, raw).collect())) == [
+        ("S1", 3, "e2", "delivered", at(900), True, at(300)), ("S2", 2, "e5", "Delivered", at(60), False, None)]
+    assert sorted(map(tuple, jobs.leg_reading_gaps(spark, raw).collect())) == [("L1", 5, 3, 2, 31), ("L2", 1, 0, 1, None)]
