@@ -28,6 +28,7 @@ WINDOW = 4096
 SHARD_BYTES = 8_000_000
 # Neighbours that are ranked at first; most windows are full before they run out.
 FEW_NEIGHBOURS = 16
+SORTED_TOKENS = 250_000
 
 
 class _Index:
@@ -35,8 +36,15 @@ class _Index:
 
     def __init__(self, docs: list[np.ndarray], stats: TermStats):
         sizes = np.array([len(d) for d in docs], np.int64)
-        pairs = np.repeat(np.arange(len(docs)), sizes) * (1 << 32) + np.concatenate(docs).astype(np.int64)
-        pairs, counts = np.unique(pairs, return_counts=True)
+        # a few documents at a time, as sorting all tokens at once takes much memory
+        upto, begin, parts = np.cumsum(sizes), 0, []
+        while begin < len(docs):
+            end = max(begin + 1, int(np.searchsorted(upto, upto[begin] + SORTED_TOKENS)))
+            pairs = np.repeat(np.arange(begin, end) << 32, sizes[begin:end])
+            pairs += np.concatenate(docs[begin:end])
+            parts.append(np.unique(pairs, return_counts=True))
+            begin = end
+        pairs, counts = (np.concatenate(column) for column in zip(*parts))
         owners, terms = pairs >> 32, pairs & 0xFFFFFFFF
         weights = stats.weights(terms, counts, sizes[owners])
         _, terms, documents = np.unique(terms, return_inverse=True, return_counts=True)

@@ -19,7 +19,7 @@ from coldtrace.llm.bpe_ranks import MergeRanks
 from coldtrace.llm.textarrays import TextBlock, hash_spans
 
 # The table starts anew beyond so many spans or tokens, which bounds its memory.
-TABLE_SPANS, TABLE_TOKENS = 2_000_000, 12_000_000
+TABLE_SPANS, TABLE_TOKENS = 1_000_000, 6_000_000
 _NOT_FIRST = np.uint64(0x5851F42D4C957F2D)
 
 
