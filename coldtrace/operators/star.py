@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrace.functions.temperature import midpoint_deviation_decimal, to_celsius
+from coldtrace.functions.temperature import midpoint_deviation_decimal
 from coldtrace.functions.temperature import range_deviation as deviation_expr
 from coldtrace.functions.timecols import utc_date, whole_minutes_between
-from coldtrace.operators import cleaning
 from coldtrace.operators.sizing import DEVICE_ROWS, DIMENSION_ROWS, broadcast_if_small
-from coldtrace.operators.staging import readings_by_leg
 
 UNKNOWN = "UNKNOWN"
 DEFAULT_RISK_MINUTES = 30
@@ -276,19 +274,6 @@ def score_legs(legs: DataFrame, exposure: DataFrame, threshold_minutes: int = DE
 
 # --------------------------------------------------------------------------- fused fact plan
 
-def leg_series(staged_readings: DataFrame, staged_legs: DataFrame, staged_shipments: DataFrame,
-               staged_products: DataFrame, gap_seconds: int = cleaning.DEFAULT_GAP_SECONDS) -> DataFrame:
-    """One row per (leg, logger) of deduplicated readings of legs whose shipment exists.
-
-    Readings are shuffled once, by leg (after the staging distinct); see
-    ``leg_series_from_normalized`` for the columns.
-    """
-    normalized = cleaning.normalize_units(
-        cleaning.dedup_readings(readings_by_leg(staged_readings), gap_seconds)
-    )
-    return leg_series_from_normalized(normalized, staged_legs, staged_shipments, staged_products)
-
-
 def leg_series_from_normalized(normalized: DataFrame, staged_legs: DataFrame,
                                staged_shipments: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Per (leg, logger) partial sums from deduplicated, Celsius readings partitioned by leg.

@@ -31,7 +31,7 @@ def _version_key() -> Column:
 
 
 def leg_versions(readings: DataFrame, ranged_legs: DataFrame) -> DataFrame:
-    """The (leg, logger) sums of ``leg_series`` for each day on which readings of the leg arrived.
+    """The (leg, logger) sums of ``leg_series_of_ranged_legs`` for each day on which readings of the leg arrived.
 
     ``version`` is that day.  A reading takes part in the version of its own
     arrival day and in all later ones of its leg.
