@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from coldtrace.operators.sizing import is_small
 from coldtrace.sources import csv
 
@@ -20,3 +23,39 @@ def test_csv_keeps_line_breaks_quotes_and_null_like_text(spark, tmp_path):
     rows = [(i, text) for i, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "i long, t string")
     assert sorted(map(tuple, csv.export_csv(df, f"{tmp_path}/texts").collect())) == rows
+
+
+def _tasks_with_rows(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_a_large_csv_file_is_shared_out_among_tasks(spark, tmp_path):
+    rows = [(i, f'quote "{i}", comma') for i in range(2000)]
+    df = spark.createDataFrame(rows, "i long, t string").coalesce(1)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "4096")
+        back = csv.export_csv(df, f"{tmp_path}/plain")
+        assert _tasks_with_rows(back) > 4
+        assert sorted(map(tuple, back.collect())) == rows
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_rows_with_line_breaks_are_spread_over_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = [(i, f"first\nsecond {i}") for i in range(35)]
+    back = csv.export_csv(spark.createDataFrame(rows, "i long, t string").coalesce(1), f"{tmp_path}/breaks")
+    assert back.select(F.input_file_name()).distinct().count() == 4
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+@pytest.mark.parametrize("text, broken", [
+    ('a,"b ""c"", d",e\r\n', False), ("a,,\n\nb,,\n", False), ('a,""\n', False),
+    ('a,"b\nc"\n', True), ('5" x,"b\nc",d"\n', True), ("a,b\rc,d\n", True), ("a,b\n  \n", True),
+])
+def test_lines_that_are_no_whole_rows_are_noticed(spark, tmp_path, text, broken):
+    (tmp_path / "made_up.csv").write_bytes(text.encode())
+    assert csv.has_broken_lines(spark, f"{tmp_path}/made_up.csv") is broken
