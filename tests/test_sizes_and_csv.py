@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.operators.sizing import is_small
 from coldtrace.sources import csv
+from coldtrace.sources.schemas import RAW_SCHEMAS
 
 
 def test_size_check_notices_a_grown_table(spark, tmp_path):
@@ -59,3 +60,19 @@ def test_rows_with_line_breaks_are_spread_over_several_files(spark, tmp_path, mo
 def test_lines_that_are_no_whole_rows_are_noticed(spark, tmp_path, text, broken):
     (tmp_path / "made_up.csv").write_bytes(text.encode())
     assert csv.has_broken_lines(spark, f"{tmp_path}/made_up.csv") is broken
+
+
+def test_a_large_csv_file_is_loaded_by_several_tasks(spark, tmp_path):
+    rows = spark.range(2000).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["routes"]])
+    csv.write_csv(rows.coalesce(1), f"{tmp_path}/routes.csv")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "8192")
+        report = csv.ingest_raw_csv(spark, str(tmp_path), f"{tmp_path}/raw", str(tmp_path), ("routes",)).collect()
+        loaded = spark.read.parquet(f"{tmp_path}/raw/routes.parquet")
+        assert [tuple(r) for r in report] == [("routes", 2000, 5)]
+        assert loaded.select(F.input_file_name()).distinct().count() > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
