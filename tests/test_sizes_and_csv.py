@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from coldtrace.operators.sizing import is_small
+from coldtrace.operators.sizing import is_small, repartition_by_size
 from coldtrace.sources import csv
 from coldtrace.sources.schemas import RAW_SCHEMAS
 
@@ -76,3 +76,14 @@ def test_a_large_csv_file_is_loaded_by_several_tasks(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_large_tables_get_more_partitions(spark, tmp_path):
+    spark.range(20_000).write.parquet(f"{tmp_path}/numbers")
+    numbers = spark.read.parquet(f"{tmp_path}/numbers")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = repartition_by_size(numbers, "id", partition_bytes=1000)
+    assert spread.select(F.spark_partition_id()).distinct().count() > usual
+    assert spread.count() == 20_000
+    for few in (repartition_by_size(numbers, "id"), repartition_by_size(spark.range(100), "id", partition_bytes=1)):
+        assert few.select(F.spark_partition_id()).distinct().count() <= usual
