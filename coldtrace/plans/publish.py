@@ -35,13 +35,20 @@ def schema_name(target: str, base_schema: str, layer: str | None) -> str:
     return layer if target == "dev" else f"{base_schema}_{layer}"
 
 
-def model_frames(layers: Layers) -> dict[str, DataFrame]:
-    """The 17 models of one build, by name."""
+def staged_frames(layers: Layers) -> dict[str, DataFrame]:
+    """The staging models by name.  Unlike the later models, defining them runs no job."""
     return {
         "stage_products": layers.products, "stage_carriers": layers.carriers,
         "stage_routes": layers.routes, "stage_shipments": layers.shipments,
         "stage_legs": layers.legs, "stage_readings": layers.readings,
-        "stage_events": layers.events, "dedup_readings": layers.deduped,
+        "stage_events": layers.events,
+    }
+
+
+def model_frames(layers: Layers) -> dict[str, DataFrame]:
+    """The 17 models of one build, by name."""
+    return {
+        **staged_frames(layers), "dedup_readings": layers.deduped,
         "normalize_units": layers.normalized, "device_drift": layers.drift,
         "flag_drifted_readings": layers.flagged, "sequence_events": layers.sequenced,
         "dim_product": layers.dim_product, "dim_route": layers.dim_route,

@@ -4,6 +4,10 @@ Tables are examined parents first.  A row whose parent is set aside has nothing
 to refer to, so it is set aside too: a shipment with its carrier, a leg with its
 shipment, readings and events with their leg.  Each table is written once, with
 every broken rule beside the row, in a folder for accepted rows and one for others.
+
+Readings, by far the largest table, are moved once: by leg, which serves the search for
+copies and the one for their leg alike.  They are stored in the order of their leg and
+logger, where neighbours resemble each other and take less room in files and shuffles.
 """
 
 from __future__ import annotations
@@ -14,14 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.layers import Layers
+from coldtrace.operators import staging
 from coldtrace.operators.sizing import DIMENSION_ROWS, broadcast_if_small
 from coldtrace.operators.star import DEFAULT_RISK_MINUTES, FACT_COLUMNS
-from coldtrace.plans.rebuild import build_and_test
+from coldtrace.plans.rebuild import COMPRESSION, build_and_test
 from coldtrace.plans.suite import bronze_checks, run_checks
 from coldtrace.sources.raw import RawTables
 from coldtrace.sources.schemas import ACCEPTED_VALUES, RAW_NOT_NULL, RAW_RELATIONSHIPS, RAW_SCHEMAS, RAW_TABLES
 
 BROKEN, ACCEPTED = "broken_rules", "accepted"
+# Their rows are stored as accepted readings and, with one more column, as flag_drifted_readings.
+STORED_ELSEWHERE = ("stage_readings", "normalize_units")
+READING_ORDER = ("leg_id", "device_id", "reading_ts", "reading_id")
 
 
 def _own_rules(table: str) -> list[Column]:
@@ -38,7 +46,8 @@ def _own_rules(table: str) -> list[Column]:
 
 def examined(raw: RawTables, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows of a raw table with the rules that each breaks, given its accepted parent rows."""
-    rows, rules = raw[table].select(*RAW_SCHEMAS[table].fieldNames()).dropDuplicates(), _own_rules(table)
+    rows, rules = raw[table].select(*RAW_SCHEMAS[table].fieldNames()), _own_rules(table)
+    rows = (staging.readings_by_leg(rows) if table == "sensor_readings" else rows).dropDuplicates()
     for child, column, parent, key in RAW_RELATIONSHIPS:
         if child == table:
             known = accepted[parent].select(F.col(key).alias(f"_{column}")).distinct()
@@ -57,8 +66,10 @@ def quarantine(spark: SparkSession, raw: RawTables, target_dir: str) -> tuple[di
     accepted, aside = {}, {}
     for table in RAW_TABLES:
         path = os.path.join(target_dir, table)
-        examined(raw, table, accepted).withColumn(ACCEPTED, F.size(BROKEN) == 0) \
-            .write.mode("overwrite").partitionBy(ACCEPTED).parquet(path)
+        rows = examined(raw, table, accepted).withColumn(ACCEPTED, F.size(BROKEN) == 0)
+        if table == "sensor_readings":
+            rows = rows.sortWithinPartitions(ACCEPTED, *READING_ORDER)
+        rows.write.mode("overwrite").partitionBy(ACCEPTED).parquet(path, compression=COMPRESSION)
         rows = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in RAW_SCHEMAS[table])}, "
                                  f"{BROKEN} array<string>, {ACCEPTED} boolean").parquet(path)
         accepted[table] = rows.where(ACCEPTED).drop(BROKEN, ACCEPTED)
@@ -77,7 +88,9 @@ def quarantine_and_build(spark: SparkSession, raw: RawTables, target_dir: str,
     _require(run_checks(bronze_checks(on_raw=True), accepted))
     build = os.path.join(target_dir, "build")
     layers = Layers(spark, raw.location, raw.with_tables(**accepted))
-    _require(build_and_test(spark, layers, build, threshold_minutes=threshold_minutes))
+    # Accepted readings are distinct and none is NaN, so staging has no copies left to look for.
+    layers.readings = staging.typed_readings(accepted["sensor_readings"])
+    _require(build_and_test(spark, layers, build, threshold_minutes=threshold_minutes, views=STORED_ELSEWHERE))
     return spark.read.parquet(os.path.join(build, "gold", "leg_conditions")).select(*FACT_COLUMNS)
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from coldtrace.layers import Layers
 from coldtrace.operators import cleaning, star
 from coldtrace.plans.publish import (BRONZE_MODELS, GOLD_MODELS, SILVER_MODELS, layer_of,
-                                     model_frames)
+                                     model_frames, staged_frames)
 from coldtrace.plans.suite import Check, bronze_checks, gold_checks, run_checks, silver_checks, \
     singular_checks
 
+# Consecutive ids and times shrink far more with it than with Parquet's usual snappy.
+COMPRESSION = "zstd"
 STAR_TABLES = ("dim_product", "dim_route", "dim_carrier", "dim_date", "leg_conditions")
 
 
@@ -96,7 +98,7 @@ def _model_from_built(name: str, built: dict[str, DataFrame], layers: Layers,
     """Define a model over the already-written upstream models."""
     b = built
     if name in BRONZE_MODELS:
-        return model_frames(layers)[name]
+        return staged_frames(layers)[name]
     if name == "dedup_readings":
         from coldtrace.operators.staging import readings_by_leg
         return cleaning.dedup_readings(readings_by_leg(b["stage_readings"]))
@@ -136,12 +138,15 @@ def _checks_by_model(policy: BuildPolicy) -> dict[str, list[Check]]:
 
 def build_and_test(spark: SparkSession, layers: Layers, target_dir: str,
                    policy: BuildPolicy = BuildPolicy(),
-                   threshold_minutes: int = star.DEFAULT_RISK_MINUTES) -> DataFrame:
+                   threshold_minutes: int = star.DEFAULT_RISK_MINUTES,
+                   views: tuple[str, ...] = ()) -> DataFrame:
     """Build the 17 models in dependency order, checking each right after it is written.
 
     Each model is written to ``target_dir/<layer>/<model>`` (replacing any
     earlier contents) and read back, which also cuts the lineage for the
-    models downstream.  Its checks then run; a model whose upstream has a
+    models downstream.  Models in ``views`` are not written but read through
+    to the tables they are made of; name those whose rows another table
+    holds already.  Each model's checks then run; a model whose upstream has a
     failed error-severity check is skipped, and so is everything below it.
     Returns one row per check of every model (a skipped model's checks
     have null counts) with the model's status.
@@ -158,9 +163,11 @@ def build_and_test(spark: SparkSession, layers: Layers, target_dir: str,
             for c in checks.get(name, []):
                 rows.append((name, layer, "skipped", c.name, c.kind, c.severity, None, None))
             continue
-        path = os.path.join(target_dir, layer, name)
-        _model_from_built(name, built, layers, threshold_minutes).write.mode("overwrite").parquet(path)
-        built[name] = spark.read.parquet(path)
+        built[name] = _model_from_built(name, built, layers, threshold_minutes)
+        if name not in views:
+            path = os.path.join(target_dir, layer, name)
+            built[name].write.mode("overwrite").parquet(path, compression=COMPRESSION)
+            built[name] = spark.read.parquet(path)
         model_checks = [c for c in checks.get(name, [])
                         if c.parent is None or c.parent in built]
         for c in checks.get(name, []):

@@ -61,6 +61,17 @@ def test_a_failed_check_stops_the_build(spark, tmp_path):
     assert not os.path.exists(tmp_path / "out" / "build")
 
 
+def test_readings_are_moved_once_to_be_examined_and_stored_once_a_change(spark, tmp_path):
+    raw = RawTables(spark, write_raw(spark, str(tmp_path / "raw"), **CLEAN))
+    plan = quarantine.examined(raw, "sensor_readings", {"shipment_legs": raw.shipment_legs})._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "reading_id" in line]
+    assert not moved and "Exchange hashpartitioning(leg_id" in plan
+    quarantine.quarantine_and_build(spark, raw, str(tmp_path / "out"))
+    stored = {path.name for path in (tmp_path / "out" / "build").glob("*/*")}
+    assert {"dedup_readings", "flag_drifted_readings", "leg_conditions"} <= stored
+    assert not stored & {"stage_readings", "normalize_units"}
+
+
 OLD_FILE = "record_no,leg_ref,probe,temp_f,measured_us,received_us\nv1,L1,D1,50.0,1709251200000001,1709251300000000\nv2,L1,D1,,1709252100000000,1709252200000000\n"
 NEW_FILE = "received_us,battery_pct,measured_us,probe,leg_ref,temp_f,record_no\n1709253100000000,80,1709253000000000,D1,L1,212,v3\n"
 
